@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,6 +14,7 @@ from kontor.operators import orders as O
 from kontor.operators.issues import make_issues, union_issues
 from kontor.sources import documents as X
 from kontor.sources.tables import read_table, write_snapshot
+from kontor.streaming.inbox import drain_inbox, fresh_output
 
 MAIN_CLIENT = 1000000
 FALLBACK_PARTNER = 1000000
@@ -49,9 +52,13 @@ class IntakeRun:
     root: str
     client: int = MAIN_CLIENT
     files: DataFrame | None = None
+    # Rows stored by earlier runs of a stream, added to the snapshot's tables.
+    stored: dict[str, DataFrame] | None = None
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        extra = (self.stored or {}).get(name)
+        return df.unionByName(extra, allowMissingColumns=True) if extra is not None else df
 
     @cached_property
     def inbox(self) -> DataFrame:
@@ -67,38 +74,40 @@ class IntakeRun:
 
     @cached_property
     def dates(self) -> DataFrame:
-        return O.document_dates(self.docs)
+        return O.document_dates(self.docs).persist()
 
     @cached_property
     def parties(self) -> DataFrame:
-        return O.resolve_parties(self.docs)
+        return O.resolve_parties(self.docs).persist()
 
     @cached_property
     def customers(self) -> DataFrame:
-        return O.resolve_customers(self.parties, self.table("partners"), self.client, FALLBACK_PARTNER)
+        return O.resolve_customers(self.parties, self.table("partners"), self.client,
+                                   FALLBACK_PARTNER).persist()
 
     @cached_property
     def items(self) -> DataFrame:
-        return O.price_items(self.docs)
+        return O.price_items(self.docs).persist()
 
     @cached_property
     def vendors(self) -> DataFrame:
-        return O.vendor_of_orders(self.parties, self.table("partners"), self.client)
+        return O.vendor_of_orders(self.parties, self.table("partners"), self.client).persist()
 
     @cached_property
     def matched(self) -> DataFrame:
         suffixes = O.sku_suffixes(self.table("products"), self.table("vendor_products"), self.client)
-        return O.match_products(self.items, self.vendors, suffixes)
+        return O.match_products(self.items, self.vendors, suffixes).persist()
 
     @cached_property
     def taxes(self) -> DataFrame:
-        return O.tax_categories(self.items, TAX_RATES, DEFAULT_TAX_CATEGORY)
+        return O.tax_categories(self.items, TAX_RATES, DEFAULT_TAX_CATEGORY).persist()
 
     @cached_property
     def upserts(self) -> tuple[DataFrame, DataFrame]:
-        return O.upsert_orders(self.docs, self.dates, self.vendors, self.customers, self.items,
-                               self.matched, self.table("sales_orders"), self.table("order_lines"),
-                               self.client)
+        orders, lines = O.upsert_orders(self.docs, self.dates, self.vendors, self.customers, self.items,
+                                        self.matched, self.table("sales_orders"), self.table("order_lines"),
+                                        self.client)
+        return orders.persist(), lines.persist()
 
     @cached_property
     def parsed_notices(self) -> DataFrame:
@@ -110,11 +119,13 @@ class IntakeRun:
 
     @cached_property
     def links(self) -> DataFrame:
-        return D.link_notices(self.notice_items, self.table("sales_orders"), self.client, INBOX_VENDOR)
+        return D.link_notices(self.notice_items, self.table("sales_orders"), self.client,
+                              INBOX_VENDOR).persist()
 
     @cached_property
     def line_matches(self) -> DataFrame:
-        return D.match_lines(self.notice_items, self.links, self.table("order_lines"), self.table("products"))
+        return D.match_lines(self.notice_items, self.links, self.table("order_lines"),
+                             self.table("products")).persist()
 
     @cached_property
     def shipments(self) -> tuple[DataFrame, DataFrame]:
@@ -298,3 +309,105 @@ def _write_or_count(outputs: dict[str, DataFrame], out: str | None) -> DataFrame
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+# ------------------------------------------------------------ streaming ----
+
+def stored_order_state(orders: DataFrame, lines: DataFrame | None,
+                       client: int = MAIN_CLIENT) -> dict[str, DataFrame]:
+    """Orders and lines stored by earlier batches, shaped as sales_orders and
+    order_lines rows so that the next batch's upsert sees them. An order
+    inserted by the stream has no id yet; a stable placeholder (a negative
+    hash of order number and vendor) links its lines and is never emitted."""
+    key = F.coalesce(F.col("c_order_id"), -F.abs(F.xxhash64("order_id", "dropship_bpartner_id")))
+    heads = (orders.withColumn("key", key)
+             .groupBy("order_id", "dropship_bpartner_id")
+             .agg(F.max_by(F.struct("key", "docstatus", "c_bpartner_id"),
+                           F.struct("batch_id", "path")).alias("o")))
+    sales = heads.select(F.lit(client).cast("bigint").alias("ad_client_id"),
+                         F.col("order_id").alias("poreference"),
+                         F.col("dropship_bpartner_id").cast("bigint"),
+                         F.col("o.key").cast("bigint").alias("c_order_id"),
+                         F.col("o.docstatus").alias("docstatus"),
+                         F.col("o.c_bpartner_id").cast("bigint").alias("c_bpartner_id"))
+    if lines is None:
+        return {"sales_orders": sales}
+    by_path = orders.select("path", key.alias("c_order_id"))
+    stored_lines = (lines.join(by_path, "path").select("c_order_id", F.col("line").cast("bigint"))
+                    .distinct())
+    return {"sales_orders": sales, "order_lines": stored_lines}
+
+
+# Steps whose errors fail the whole document (it stays retryable); errors of
+# other steps concern single items and are only reported.
+ORDER_FAILING_STEPS = ("order_documents", "parse_document_dates", "upsert_orders")
+NOTICE_FAILING_STEPS = ("dispatch_notice_items", "link_dispatch_notices")
+
+
+def _failed_sources(issues: DataFrame, steps: tuple[str, ...]) -> DataFrame:
+    return (issues.filter((F.col("severity") == "error") & F.col("operator").isin(*steps))
+            .select(F.col("source").alias("path")))
+
+
+def _persisted(outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Batch outputs share most of their plan; keep each once it is computed."""
+    return {name: df.persist() for name, df in outputs.items()}
+
+
+def order_inbox_handler(root: str, client: int = MAIN_CLIENT):
+    """Order intake for one micro-batch of order documents: headers, lines
+    and issues; documents with an error stay retryable."""
+    def handle(spark: SparkSession, docs: DataFrame, prior) -> tuple[dict[str, DataFrame], DataFrame]:
+        stored = None
+        if prior("orders") is not None:
+            stored = stored_order_state(prior("orders"), prior("order_lines"), client)
+        run = IntakeRun(spark, root, client, files=docs, stored=stored)
+        outputs = load_orders(run)
+        placeholder = F.when(F.col("c_order_id") >= 0, F.col("c_order_id"))
+        outputs["orders"] = outputs["orders"].withColumn("c_order_id", placeholder)
+        outputs = _persisted(outputs)
+        return outputs, _failed_sources(outputs["issues"], ORDER_FAILING_STEPS)
+    return handle
+
+
+def notice_inbox_handler(root: str, client: int = MAIN_CLIENT):
+    """Dispatch handling for one micro-batch of notices: version 1.0 notices
+    upgraded, every notice linked, matched and shipped; notices that name no
+    valid order stay retryable."""
+    def handle(spark: SparkSession, docs: DataFrame, prior) -> tuple[dict[str, DataFrame], DataFrame]:
+        run = IntakeRun(spark, root, client, files=docs)
+        shipments, shipment_lines = run.shipments
+        outputs = {"upgraded_notices": X.upgrade_notices(docs), "shipments": shipments,
+                   "shipment_lines": shipment_lines,
+                   "line_matches": run.line_matches.select("path", "item_pos", "line", "c_orderline_id",
+                                                           "verdict"),
+                   "issues": run.notice_issues()}
+        outputs = _persisted(outputs)
+        return outputs, _failed_sources(outputs["issues"], NOTICE_FAILING_STEPS)
+    return handle
+
+
+ORDER_INBOX_TABLES = ["orders", "order_lines", "issues"]
+NOTICE_INBOX_TABLES = ["upgraded_notices", "shipments", "shipment_lines", "line_matches", "issues"]
+
+
+def ingest_order_inbox(spark: SparkSession, root: str, out: str | None = None,
+                       inbox: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming whole job: drain the order inbox into `out` (a new folder
+    under the session's checkpoint folder when not given), one order intake
+    per micro-batch. Returns rows per output table, including processed and
+    still-quarantined documents. Rerunning with the same `out` resumes."""
+    out = out or fresh_output(spark, "order-inbox")
+    return drain_inbox(spark, inbox or os.path.join(root, "inbox_files.parquet"), "inbox/orders/", out,
+                       order_inbox_handler(root), ORDER_INBOX_TABLES, max_files_per_trigger)
+
+
+def ingest_dispatch_inbox(spark: SparkSession, root: str, out: str | None = None,
+                          inbox: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming whole job: drain the dispatch-notice inbox into `out`,
+    upgrading old versions, linking, matching and shipping per micro-batch.
+    A notice is shipped once: processed notices are skipped on redelivery and
+    a replayed batch replaces its own output."""
+    out = out or fresh_output(spark, "dispatch-inbox")
+    return drain_inbox(spark, inbox or os.path.join(root, "inbox_files.parquet"), "inbox/avis/", out,
+                       notice_inbox_handler(root), NOTICE_INBOX_TABLES, max_files_per_trigger)
