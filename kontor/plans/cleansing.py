@@ -14,6 +14,39 @@ RETENTION_CUTOFF = dt.datetime(2016, 1, 1)
 RETENTION_WAREHOUSE = 1000003
 
 
+# What tenant_scope_products returns: the catalogue one tenant and org see.
+TENANT_SCOPE_PRODUCTS_SQL = """
+SELECT m_product_id, value, name FROM products
+WHERE ad_client_id = 1000000 AND isactive = 'Y' AND ad_org_id IN (0, 1000000)
+"""
+
+# What propagate_inactive_contacts returns: contacts of inactive partners
+# deactivated, every other contact unchanged.
+PROPAGATE_INACTIVE_CONTACTS_SQL = """
+SELECT c.ad_user_id,
+       CASE WHEN c.c_bpartner_id IN (SELECT c_bpartner_id FROM partners WHERE isactive = 'N')
+            THEN 'N' ELSE c.isactive END AS isactive
+FROM contacts c
+"""
+
+# What purge_inactive_products returns: each inactive product deleted, or
+# blocked by the first table (in checking order) that references it.
+PURGE_INACTIVE_PRODUCTS_SQL = """
+WITH refs AS (
+    SELECT m_product_id AS id, 1 AS rank, 'order_lines' AS tbl FROM order_lines
+    UNION ALL SELECT m_product_id, 2, 'vendor_products' FROM vendor_products
+    UNION ALL SELECT parent_id, 3, 'bom_lines' FROM bom_lines
+    UNION ALL SELECT component_id, 3, 'bom_lines' FROM bom_lines
+)
+SELECT p.m_product_id,
+       CASE WHEN MIN(r.rank) IS NULL THEN 'deleted' ELSE 'blocked' END AS verdict,
+       arg_min(r.tbl, r.rank) AS blocked_by
+FROM (SELECT DISTINCT m_product_id FROM products WHERE isactive = 'N') p
+LEFT JOIN refs r ON r.id = p.m_product_id
+GROUP BY p.m_product_id
+"""
+
+
 def _t(spark, root, name):
     return read_table(spark, root, name)
 

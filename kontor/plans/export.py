@@ -16,6 +16,33 @@ PERIOD_END = dt.date(2017, 3, 31)
 EXTRA_STATUS = E.REVERSED
 
 
+# What select_period_invoices returns: sales invoices of the first quarter of
+# 2017 that are completed, closed or reversed.
+SELECT_PERIOD_INVOICES_SQL = """
+SELECT c_invoice_id, documentno, dateinvoiced, docstatus FROM invoices
+WHERE dateinvoiced BETWEEN DATE '2017-01-01' AND DATE '2017-03-31'
+  AND docstatus IN ('CO', 'CL', 'RE') AND issotrx = 'Y'
+"""
+
+# What name_invoice_exports returns: the file name of each invoice of both
+# sides in that period, and how many invoices share it.
+NAME_INVOICE_EXPORTS_SQL = """
+WITH named AS (
+    SELECT c_invoice_id, issotrx,
+           CASE WHEN iscreditmemo = 'Y' THEN 'Gutschrift_'
+                WHEN issotrx = 'Y' THEN 'Rechnung_' ELSE 'Eingangsrechnung_' END
+           || replace(replace(coalesce(documentno, ''), '/', '_'), '\', '_')
+           || CASE WHEN issotrx = 'N' THEN '_' || CAST(c_invoice_id AS VARCHAR) ELSE '' END
+           || CASE WHEN docstatus = 'RE' THEN '_storniert' ELSE '' END
+           || '.pdf' AS file_name
+    FROM invoices
+    WHERE dateinvoiced BETWEEN DATE '2017-01-01' AND DATE '2017-03-31'
+      AND docstatus IN ('CO', 'CL', 'RE')
+)
+SELECT c_invoice_id, issotrx, file_name, COUNT(*) OVER (PARTITION BY file_name) AS same_name FROM named
+"""
+
+
 def _invoices(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "invoices").select(
         "c_invoice_id", "documentno", "dateinvoiced", "docstatus", "issotrx", "iscreditmemo")

@@ -20,6 +20,14 @@ AS_OF = dt.date(2017, 6, 30)
 EXCLUDED_VENDORS = (1000007,)
 
 
+# What eligible_sales_orders returns: standard sales orders from the sheet
+# source that are in progress.
+ELIGIBLE_SALES_ORDERS_SQL = """
+SELECT c_order_id, docstatus FROM sales_orders
+WHERE c_doctype_id = 1000030 AND c_ordersource_id = 1000001 AND docstatus = 'IP'
+"""
+
+
 @dataclass
 class ProcurementRun:
     spark: SparkSession

@@ -43,6 +43,28 @@ COLUMN_CONSTRAINTS = [
 ]
 
 
+# What usage_profile returns, as DuckDB SQL over the snapshot's tables:
+# documents per type and ISO week-based year.
+USAGE_PROFILE_SQL = """
+SELECT 'sales_orders' AS name, c_doctype_id, CAST(isoyear(dateordered) AS INTEGER) AS iso_year,
+       COUNT(*) AS rows
+FROM sales_orders GROUP BY ALL
+UNION ALL
+SELECT 'invoices' AS name, c_doctype_id, CAST(isoyear(dateinvoiced) AS INTEGER) AS iso_year,
+       COUNT(*) AS rows
+FROM invoices GROUP BY ALL
+"""
+
+# What reconcile_contact_keys returns: user keys on one side only.
+RECONCILE_CONTACT_KEYS_SQL = """
+SELECT COALESCE(s.ad_user_id, t.ad_user_id) AS ad_user_id,
+       CASE WHEN t.ad_user_id IS NULL THEN 'missing' ELSE 'extra' END AS status
+FROM (SELECT DISTINCT ad_user_id FROM legacy_users) s
+FULL OUTER JOIN (SELECT DISTINCT ad_user_id FROM contacts) t ON s.ad_user_id = t.ad_user_id
+WHERE s.ad_user_id IS NULL OR t.ad_user_id IS NULL
+"""
+
+
 def table_census(spark: SparkSession, root: str) -> DataFrame:
     """Every non-empty table of the snapshot with its exact row count."""
     return V.table_census(read_snapshot(spark, root, ERP_TABLES))
