@@ -268,3 +268,53 @@ def clone_template_rows(new_keys: DataFrame, template: DataFrame | Mapping[str,
     cols = [F.lit(v).cast(types[k]).alias(k) if k in types else F.lit(v).alias(k)
             for k, v in values.items()]
     return new_keys.select(key, *cols)
+
+
+def doctype_counters(doctypes: DataFrame, sequences: DataFrame) -> DataFrame:
+    """Each document type with the counter of its document-number sequence:
+    (c_doctype_id, name, isactive, ad_sequence_id, currentnext)."""
+    seq = sequences.select(F.col("ad_sequence_id"), "currentnext")
+    return (doctypes.select("c_doctype_id", "name", "isactive",
+                            F.col("docnosequence_id").alias("ad_sequence_id"))
+            .join(seq, "ad_sequence_id", "left"))
+
+
+def carry_over_counters(src_doctypes: DataFrame, src_sequences: DataFrame, tgt_doctypes: DataFrame,
+                        tgt_sequences: DataFrame, pairs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Copy document-number counters from source to target. A target
+    sequence takes the counter of the source sequence that the same active
+    document type uses, or of its explicit (source_sequence_id,
+    target_sequence_id) pair. Where several sources feed one target sequence
+    the highest counter wins, so no number is handed out twice.
+    Returns (new target sequences, report of changed counters)."""
+    src = (doctype_counters(src_doctypes.filter(F.col("isactive") == "Y"), src_sequences)
+           .filter(F.col("ad_sequence_id").isNotNull())
+           .select("c_doctype_id", F.col("ad_sequence_id").alias("source_sequence_id"),
+                   F.col("currentnext").alias("source_next")))
+    tgt = tgt_doctypes.select("c_doctype_id", F.col("docnosequence_id").alias("target_sequence_id"))
+    links = src.join(tgt, "c_doctype_id").select("source_sequence_id", "target_sequence_id", "source_next")
+    if pairs is not None:
+        by_pair = (pairs.join(src_sequences.select(F.col("ad_sequence_id").alias("source_sequence_id"),
+                                                   F.col("currentnext").alias("source_next")),
+                              "source_sequence_id"))
+        links = links.unionByName(by_pair.select("source_sequence_id", "target_sequence_id", "source_next"))
+    best = (links.filter(F.col("target_sequence_id").isNotNull() & F.col("source_next").isNotNull())
+            .groupBy(F.col("target_sequence_id").alias("ad_sequence_id"))
+            .agg(F.max("source_next").alias("carried"), F.count(F.lit(1)).alias("n_sources")))
+    j = tgt_sequences.join(best, "ad_sequence_id", "left")
+    new_sequences = j.select(*[F.coalesce(F.col("carried"), F.col(c)).alias(c) if c == "currentnext"
+                               else F.col(c) for c in tgt_sequences.columns])
+    report = j.filter(F.col("carried").isNotNull()).select(
+        "ad_sequence_id", "name", F.col("currentnext").alias("old_next"), F.col("carried").alias("new_next"),
+        F.col("n_sources").cast("int"))
+    return new_sequences, report
+
+
+def doctype_key_mapping(src_doctypes: DataFrame, tgt_doctypes: DataFrame) -> DataFrame:
+    """(old, new) target-to-source document-type ids, paired by name; a name
+    that occurs more than once on either side gives no pair."""
+    def unique_names(df: DataFrame, alias: str) -> DataFrame:
+        return (df.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.min("c_doctype_id").alias(alias))
+                .filter(F.col("n") == 1).drop("n"))
+    pairs = unique_names(tgt_doctypes, "old").join(unique_names(src_doctypes, "new"), "name")
+    return pairs.filter(F.col("old") != F.col("new")).select("old", "new")

@@ -117,3 +117,22 @@ def tenant_scope_products(spark: SparkSession, root: str, client: int = MAIN_CLI
                           org: int = MAIN_CLIENT) -> DataFrame:
     """The product catalogue one tenant and organisation sees."""
     return tenant_scope(_t(spark, root, "products"), client, org).select("m_product_id", "value", "name")
+
+
+AGED_FACTS_ISO_YEAR = 2014
+
+
+def purge_aged_facts(spark: SparkSession, root: str, facts: DataFrame,
+                     before_iso_year: int = AGED_FACTS_ISO_YEAR, out: str | None = None) -> DataFrame:
+    """Accounting postings of inactive products that have a posting dated
+    before the ISO week-based year: all postings of such a product are
+    deleted, so the product itself can be purged next. Returns the deleted
+    postings per product (written with the remaining postings under `out`)."""
+    doomed, remaining = C.purge_aged_facts(facts, _t(spark, root, "products"), "m_product_id", "dateacct",
+                                           before_iso_year, scope="product")
+    report = (doomed.groupBy("m_product_id")
+              .agg(F.count(F.lit(1)).alias("deleted"),
+                   F.min("dateacct").alias("first_posting"), F.max("dateacct").alias("last_posting")))
+    if out is not None:
+        write_snapshot({"fact_acct": remaining, "purge_report": report}, out)
+    return report

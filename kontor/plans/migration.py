@@ -145,3 +145,38 @@ def migrate_user_domain(spark: SparkSession, root: str, out: str | None = None,
 
 def migration_issue_report(spark: SparkSession, root: str) -> DataFrame:
     return issue_report(append_collisions(spark, root))
+
+
+# ----------------------------------------------- document types and accounts ----
+
+def counter_comparison(src_doctypes: DataFrame, src_sequences: DataFrame, tgt_doctypes: DataFrame,
+                       tgt_sequences: DataFrame, doctype_names: list[str] | None = None) -> DataFrame:
+    """Both snapshots' document-number counters, tagged by side, for the
+    named document types (all when none are named)."""
+    from kontor.operators.validate import compare_counters
+    src = M.doctype_counters(src_doctypes, src_sequences)
+    tgt = M.doctype_counters(tgt_doctypes, tgt_sequences)
+    names = src.select("name").unionByName(tgt.select("name")).distinct()
+    if doctype_names is not None:
+        names = names.filter(F.col("name").isin(*doctype_names))
+    return compare_counters(src, tgt, names).select("side", "name", "c_doctype_id", "ad_sequence_id",
+                                                    "currentnext")
+
+
+def carried_counters(src_doctypes: DataFrame, src_sequences: DataFrame, tgt_doctypes: DataFrame,
+                     tgt_sequences: DataFrame) -> DataFrame:
+    """Target counters changed by carrying the source's over, old and new."""
+    return M.carry_over_counters(src_doctypes, src_sequences, tgt_doctypes, tgt_sequences)[1]
+
+
+def remapped_doctypes(src_doctypes: DataFrame, tgt_doctypes: DataFrame) -> DataFrame:
+    """Target document types renumbered to the source's ids (paired by
+    name), all pairs swapped at once; with the id each row had before."""
+    mapping = M.doctype_key_mapping(src_doctypes, tgt_doctypes)
+    before = tgt_doctypes.withColumn("previous_id", F.col("c_doctype_id"))
+    return M.remap_keys(before, "c_doctype_id", mapping)
+
+
+def cloned_accounts(new_keys: DataFrame, template: DataFrame, key: str) -> DataFrame:
+    """Posting-account rows for new master rows, copied from the template row."""
+    return M.clone_template_rows(new_keys, template, key)
