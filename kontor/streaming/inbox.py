@@ -79,16 +79,18 @@ class InboxJob:
 
     def pending(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's documents plus quarantined ones, less those already
-        processed; one row per (path, content)."""
-        docs = _fingerprint(batch.select("path", "modified", "content"))
+        processed, one version per path: the latest delivery (a new arrival
+        wins a tie), so a corrected file supersedes its quarantined version."""
+        docs = _fingerprint(batch.select("path", "modified", "content")).withColumn("arrival", F.lit(1))
         quarantined = _earlier(self.spark, self.out, "quarantine", batch_id)
         if quarantined is not None:
-            docs = docs.unionByName(quarantined.select("path", "modified", "content", "digest"))
+            docs = docs.unionByName(quarantined.select("path", "modified", "content", "digest")
+                                    .withColumn("arrival", F.lit(0)))
         processed = _earlier(self.spark, self.out, "processed", batch_id)
         if processed is not None:
             docs = docs.join(processed.select("path", "digest"), ["path", "digest"], "left_anti")
-        return (docs.groupBy("path", "digest")
-                .agg(F.min("modified").alias("modified"), F.first("content").alias("content")))
+        latest = F.max_by(F.struct("digest", "modified", "content"), F.struct("modified", "arrival", "digest"))
+        return docs.groupBy("path").agg(latest.alias("d")).select("path", "d.digest", "d.modified", "d.content")
 
     def run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The batch's pending documents are staged as a table first: the
@@ -119,8 +121,8 @@ class InboxJob:
         return writer.start()
 
     def report(self, tables: list[str]) -> DataFrame:
-        """Rows per output table over all batches. Quarantined documents that
-        a later batch processed are not counted as open."""
+        """Rows per output table over all batches; for `quarantine`, the
+        documents whose latest outcome is a failure."""
         counts = []
         for name in tables:
             try:
@@ -129,8 +131,12 @@ class InboxJob:
                 counts.append(self.spark.createDataFrame([(name, 0)], "table string, rows bigint"))
                 continue
             if name == "quarantine":
-                done = self.spark.read.parquet(os.path.join(self.out, "processed")).select("path", "digest")
-                df = df.select("path", "digest").distinct().join(done, ["path", "digest"], "left_anti")
+                outcomes = df.select("path", "batch_id", F.lit(True).alias("failed"))
+                done = _earlier(self.spark, self.out, "processed", 1 << 62)
+                if done is not None:
+                    outcomes = outcomes.unionByName(done.select("path", "batch_id", F.lit(False).alias("failed")))
+                df = (outcomes.groupBy("path").agg(F.max_by("failed", "batch_id").alias("failed"))
+                      .filter("failed"))
             counts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows"))
         result = counts[0]
         for c in counts[1:]:
