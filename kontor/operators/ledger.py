@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from kontor.functions.cells import (
     MONEY, cell, cell_date, cell_is_empty, cell_money, key_text,
 )
+from kontor.functions.scan import running
 from kontor.operators.issues import make_issues
 
 # The 22 column captions of row 2 of an open-item ledger export, in order.
@@ -78,29 +79,27 @@ def _money(c: Column) -> Column:
 # ---------------------------------------------------------------- L1 ----
 
 def _ledger_frame(rows: DataFrame, prefix: str) -> DataFrame:
-    """Ledger files only, one row per (file, row_no), hash-partitioned by file
-    so the dedup and every later per-file window share one exchange."""
-    return (rows.filter(F.col("file").startswith(prefix))
-            .repartition("file")
-            .dropDuplicates(["file", "row_no"]))
+    """Ledger files only, one row per (file, row_no). The dedup shuffles on
+    (file, row_no), so one very large file still spreads over many tasks."""
+    return rows.filter(F.col("file").startswith(prefix)).dropDuplicates(["file", "row_no"])
 
 
 def _with_layout_checks(ledger: DataFrame) -> DataFrame:
-    w_file = Window.partitionBy("file")
+    """Per-file layout facts (fewest cells in a row, caption row, first row
+    without a date) as a grouped aggregate joined back: partial aggregation
+    keeps a large file from landing in one task, and the per-file table is
+    small enough for adaptive execution to broadcast."""
     captions = F.transform(F.slice("cells", 1, len(LEDGER_CAPTIONS)),
                            lambda c: F.coalesce(c.getField("text"), F.lit("\u0000")))
     header_ok = F.coalesce(captions == F.array(*[F.lit(c) for c in LEDGER_CAPTIONS]),
                            F.lit(False))
     booked = cell_date(cell("cells", 5))
-    return (ledger
-            .withColumn("booked", booked)
-            .withColumn("min_cells", F.min(F.size("cells")).over(w_file))
-            .withColumn("header_ok",
-                        F.coalesce(F.max(F.when(F.col("row_no") == 2, header_ok)).over(w_file),
-                                   F.lit(False)))
-            .withColumn("stop_row",
-                        F.min(F.when((F.col("row_no") >= 3) & F.col("booked").isNull(),
-                                     F.col("row_no"))).over(w_file)))
+    rows = ledger.withColumn("booked", booked)
+    per_file = rows.groupBy("file").agg(
+        F.min(F.size("cells")).alias("min_cells"),
+        F.coalesce(F.max(F.when(F.col("row_no") == 2, header_ok)), F.lit(False)).alias("header_ok"),
+        F.min(F.when((F.col("row_no") >= 3) & F.col("booked").isNull(), F.col("row_no"))).alias("stop_row"))
+    return rows.join(per_file, "file")
 
 
 def parse_ledger(rows: DataFrame, prefix: str = "opos/") -> DataFrame:
@@ -154,12 +153,10 @@ def fill_accounts(ledger: DataFrame) -> DataFrame:
     A stated account (neither null nor '0') opens a block, even when it
     repeats the previous one; rows above the first stated account get block 0.
     """
-    w = Window.partitionBy("file").orderBy("row_no") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stated = F.col("account").isNotNull() & (F.col("account") != F.lit("0"))
-    return (ledger
-            .withColumn("block_no", F.sum(stated.cast("int")).over(w).cast("int"))
-            .withColumn("account", F.last(F.when(stated, F.col("account")), ignorenulls=True).over(w)))
+    filled = running(ledger, ["file"], "row_no", sums={"block_no": stated.cast("int")},
+                     lasts={"account": F.when(stated, F.col("account"))})
+    return filled.withColumn("block_no", F.col("block_no").cast("int"))
 
 
 # ---------------------------------------------------------------- L3 ----
@@ -191,11 +188,16 @@ def classify_accounts(blocks: DataFrame, chart=DEFAULT_CHART, sides=DEFAULT_SIDE
 
 def classify_postings(accounts: DataFrame) -> DataFrame:
     """Make each row of a block an invoice, bank payment, discount, write-off
-    or unclassified row, with its signed amount."""
-    w = Window.partitionBy("file", "block_no").orderBy("row_no")
+    or unclassified row, with its signed amount.
+
+    The same ordered pass over each block also keeps what grouping needs: the
+    row's ledger effect (debit minus credit), the block's running balance and
+    the previous row's document (`prev_doc`, a struct, null on a block's first
+    row), so the blocks are scanned once for both steps.
+    """
     cc, side = F.col("contra_class"), F.col("side")
-    same_doc_as_prev = F.coalesce(F.lag("doc_no").over(w).eqNullSafe(F.col("doc_no"))
-                                  & F.lag("row_no").over(w).isNotNull(), F.lit(False))
+    same_doc_as_prev = F.coalesce(F.col("prev_doc").isNotNull()
+                                  & F.col("prev_doc.v").eqNullSafe(F.col("doc_no")), F.lit(False))
     is_invoice = ((side == "debtor") & cc.isin(*INVOICE_CLASSES["debtor"])) | \
                  ((side == "creditor") & cc.isin(*INVOICE_CLASSES["creditor"]))
     kind = (F.when(side.isNull(), F.lit("unclassified"))
@@ -209,9 +211,13 @@ def classify_postings(accounts: DataFrame) -> DataFrame:
               .when(F.col("kind").isin(*PAYMENT_KINDS),
                     F.coalesce(credit, -debit, _zero()))
               .otherwise(F.coalesce(debit, _zero()) - F.coalesce(credit, _zero())))
-    return (accounts.filter(F.col("block_no") >= 1)
-            .withColumn("kind", kind)
-            .withColumn("amount", _money(amount)))
+    effect = F.coalesce(debit, _zero()) - F.coalesce(credit, _zero())
+    inside = accounts.filter(F.col("block_no") >= 1).withColumn("effect", _money(effect))
+    blocks = running(inside, ["file", "block_no"], "row_no",
+                     sums={"running_balance": F.col("effect")}, prevs={"prev_doc": F.col("doc_no")})
+    return (blocks.withColumn("kind", kind)
+            .withColumn("amount", _money(amount))
+            .withColumn("running_balance", _money(F.col("running_balance"))))
 
 
 # ---------------------------------------------------------------- L5 ----
@@ -224,22 +230,15 @@ def group_open_items(postings: DataFrame) -> DataFrame:
     group so far sums to zero within 0.005. Amounts are whole cents, so that
     tolerance means exactly zero: every closed group sums to zero and the open
     group's balance equals the block's running sum. Both therefore come from
-    plain running windows, with no sequential pass.
+    plain running sums, with no sequential pass. `postings` is the output of
+    `classify_postings`, which carries the effect, running balance and
+    previous document this rule reads.
     """
-    w = Window.partitionBy("file", "block_no").orderBy("row_no")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    effect = F.coalesce(F.col("debit"), _zero()) - F.coalesce(F.col("credit"), _zero())
-    prev_row = F.lag("row_no").over(w)
-    doc_changed = ~F.coalesce(F.lag("doc_no").over(w).eqNullSafe(F.col("doc_no")), F.lit(False))
-    settled_so_far = F.abs(F.coalesce(F.sum("effect").over(before), _zero())) <= F.lit(TOLERANCE)
-    start = prev_row.isNull() | (doc_changed & ~F.col("balance_set") & settled_so_far)
-    return (postings
-            .withColumn("effect", _money(effect))
-            .withColumn("group_start", start)
-            .withColumn("group_no", F.sum(F.col("group_start").cast("int")).over(upto).cast("int"))
-            .withColumn("running_balance", _money(F.sum("effect").over(upto)))
-            .drop("group_start"))
+    doc_changed = ~F.coalesce(F.col("prev_doc.v").eqNullSafe(F.col("doc_no")), F.lit(False))
+    settled_so_far = F.abs(F.col("running_balance") - F.col("effect")) <= F.lit(TOLERANCE)
+    start = F.col("prev_doc").isNull() | (doc_changed & ~F.col("balance_set") & settled_so_far)
+    numbered = running(postings, ["file", "block_no"], "row_no", sums={"group_no": start.cast("int")})
+    return numbered.withColumn("group_no", F.col("group_no").cast("int")).drop("prev_doc")
 
 
 def with_group_flags(grouped: DataFrame) -> DataFrame:
