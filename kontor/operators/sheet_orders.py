@@ -15,9 +15,10 @@ Two lookups that are naturally nested loops are turned into equi-joins:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from kontor.functions.cells import MONEY, QTY, cell, cell_date, cell_money, cell_qty, key_text
+from kontor.functions.scan import running
 from kontor.operators.issues import make_issues
 
 SHEET_WIDTH = 26
@@ -25,19 +26,20 @@ SWITCHBOARD_NAMES = ("Zentrale", "eSelling,")
 
 
 def _sheet_frame(rows: DataFrame, prefix: str) -> DataFrame:
-    return (rows.filter(F.col("file").startswith(prefix))
-            .repartition("file")
-            .dropDuplicates(["file", "row_no"]))
+    """Order-list rows only, one per (file, row_no); the dedup shuffles on
+    both keys, so one very large file still spreads over many tasks."""
+    return rows.filter(F.col("file").startswith(prefix)).dropDuplicates(["file", "row_no"])
 
 
 def _checked(rows: DataFrame, prefix: str) -> DataFrame:
-    w = Window.partitionBy("file")
-    order_no = key_text(cell("cells", 1))
-    return (_sheet_frame(rows, prefix)
-            .withColumn("order_no", order_no)
-            .withColumn("bad_width", F.max(F.size("cells") != SHEET_WIDTH).over(w))
-            .withColumn("stop_row", F.min(F.when((F.col("row_no") >= 2) & F.col("order_no").isNull(),
-                                                 F.col("row_no"))).over(w)))
+    """Each row with its file's facts: any row of the wrong width, and the
+    first row from row 2 on without an order number. The facts are a grouped
+    aggregate (partially aggregated per task) joined back on the file."""
+    sheet = _sheet_frame(rows, prefix).withColumn("order_no", key_text(cell("cells", 1)))
+    per_file = sheet.groupBy("file").agg(
+        F.max(F.size("cells") != SHEET_WIDTH).alias("bad_width"),
+        F.min(F.when((F.col("row_no") >= 2) & F.col("order_no").isNull(), F.col("row_no"))).alias("stop_row"))
+    return sheet.join(per_file, "file")
 
 
 def sheet_rows(rows: DataFrame, prefix: str = "bestellungen/") -> DataFrame:
@@ -47,13 +49,11 @@ def sheet_rows(rows: DataFrame, prefix: str = "bestellungen/") -> DataFrame:
     data = (_checked(rows, prefix)
             .filter(~F.col("bad_width") & (F.col("row_no") >= 2)
                     & (F.col("stop_row").isNull() | (F.col("row_no") < F.col("stop_row")))))
-    w = Window.partitionBy("file").orderBy("row_no")
-    starts = ~F.coalesce(F.lag("order_no").over(w) == F.col("order_no"), F.lit(False))
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (data.withColumn("is_start", starts)
-            .withColumn("run_row", F.max(F.when(F.col("is_start"), F.col("row_no"))).over(upto))
-            .select("file", F.col("row_no").cast("int").alias("row_no"), F.col("run_row").cast("int"),
-                    "order_no", "cells"))
+    with_prev = running(data, ["file"], "row_no", prevs={"prev_order": F.col("order_no")})
+    starts = ~F.coalesce(F.col("prev_order.v") == F.col("order_no"), F.lit(False))
+    runs = running(with_prev, ["file"], "row_no", lasts={"run_row": F.when(starts, F.col("row_no"))})
+    return runs.select("file", F.col("row_no").cast("int").alias("row_no"), F.col("run_row").cast("int"),
+                       "order_no", "cells")
 
 
 def rejected_sheets(rows: DataFrame, prefix: str = "bestellungen/") -> DataFrame:
@@ -185,13 +185,14 @@ def create_orders(orders: DataFrame, partners_of_orders: DataFrame, contacts_of_
     ('skip_existing') or an earlier run of the file has it ('skip_repeat')."""
     existing = (sales_orders.filter((F.col("ad_client_id") == client) & F.col("poreference").isNotNull())
                 .select(F.col("poreference").alias("order_no")).distinct().withColumn("exists", F.lit(True)))
-    w = Window.partitionBy("file", "order_no").orderBy("first_row")
+    first_of_number = orders.groupBy("file", "order_no").agg(F.min("first_row").alias("earliest_row"))
     j = (orders.join(existing, "order_no", "left")
-         .withColumn("nth", F.row_number().over(w))
+         .join(first_of_number, ["file", "order_no"])
+         .withColumn("repeat", F.col("first_row") > F.col("earliest_row"))
          .join(partners_of_orders.select("file", "first_row", "c_bpartner_id"), ["file", "first_row"], "left")
          .join(contacts_of_orders.select("file", "first_row", "ad_user_id"), ["file", "first_row"], "left"))
     action = (F.when(F.coalesce(F.col("exists"), F.lit(False)), F.lit("skip_existing"))
-              .when(F.col("nth") > 1, F.lit("skip_repeat")).otherwise(F.lit("create")))
+              .when(F.col("repeat"), F.lit("skip_repeat")).otherwise(F.lit("create")))
     return j.select("file", "first_row", "order_no", action.alias("action"), "c_bpartner_id", "ad_user_id",
                     F.lit(bill_to).cast("bigint").alias("bill_bpartner_id"),
                     "description", "dateordered", "datepromised")
