@@ -15,6 +15,7 @@ from kontor.operators.issues import make_issues, union_issues
 from kontor.sources import documents as X
 from kontor.sources.tables import read_table, write_snapshot
 from kontor.streaming.inbox import drain_inbox, fresh_output
+from kontor.session import keep_for_run, start_run
 
 MAIN_CLIENT = 1000000
 FALLBACK_PARTNER = 1000000
@@ -55,6 +56,12 @@ class IntakeRun:
     # Rows stored by earlier runs of a stream, added to the snapshot's tables.
     stored: dict[str, DataFrame] | None = None
 
+    def __post_init__(self) -> None:
+        start_run("intake")
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return keep_for_run("intake", df)
+
     def table(self, name: str) -> DataFrame:
         df = read_table(self.spark, self.root, name)
         extra = (self.stored or {}).get(name)
@@ -66,7 +73,7 @@ class IntakeRun:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return X.parse_orders(self.inbox).persist()
+        return self._keep(X.parse_orders(self.inbox))
 
     @cached_property
     def docs(self) -> DataFrame:
@@ -74,44 +81,44 @@ class IntakeRun:
 
     @cached_property
     def dates(self) -> DataFrame:
-        return O.document_dates(self.docs).persist()
+        return self._keep(O.document_dates(self.docs))
 
     @cached_property
     def parties(self) -> DataFrame:
-        return O.resolve_parties(self.docs).persist()
+        return self._keep(O.resolve_parties(self.docs))
 
     @cached_property
     def customers(self) -> DataFrame:
-        return O.resolve_customers(self.parties, self.table("partners"), self.client,
-                                   FALLBACK_PARTNER).persist()
+        return self._keep(O.resolve_customers(self.parties, self.table("partners"), self.client,
+                                   FALLBACK_PARTNER))
 
     @cached_property
     def items(self) -> DataFrame:
-        return O.price_items(self.docs).persist()
+        return self._keep(O.price_items(self.docs))
 
     @cached_property
     def vendors(self) -> DataFrame:
-        return O.vendor_of_orders(self.parties, self.table("partners"), self.client).persist()
+        return self._keep(O.vendor_of_orders(self.parties, self.table("partners"), self.client))
 
     @cached_property
     def matched(self) -> DataFrame:
         suffixes = O.sku_suffixes(self.table("products"), self.table("vendor_products"), self.client)
-        return O.match_products(self.items, self.vendors, suffixes).persist()
+        return self._keep(O.match_products(self.items, self.vendors, suffixes))
 
     @cached_property
     def taxes(self) -> DataFrame:
-        return O.tax_categories(self.items, TAX_RATES, DEFAULT_TAX_CATEGORY).persist()
+        return self._keep(O.tax_categories(self.items, TAX_RATES, DEFAULT_TAX_CATEGORY))
 
     @cached_property
     def upserts(self) -> tuple[DataFrame, DataFrame]:
         orders, lines = O.upsert_orders(self.docs, self.dates, self.vendors, self.customers, self.items,
                                         self.matched, self.table("sales_orders"), self.table("order_lines"),
                                         self.client)
-        return orders.persist(), lines.persist()
+        return self._keep(orders), self._keep(lines)
 
     @cached_property
     def parsed_notices(self) -> DataFrame:
-        return X.parse_notices(self.inbox).persist()
+        return self._keep(X.parse_notices(self.inbox))
 
     @cached_property
     def notice_items(self) -> DataFrame:
@@ -119,13 +126,13 @@ class IntakeRun:
 
     @cached_property
     def links(self) -> DataFrame:
-        return D.link_notices(self.notice_items, self.table("sales_orders"), self.client,
-                              INBOX_VENDOR).persist()
+        return self._keep(D.link_notices(self.notice_items, self.table("sales_orders"), self.client,
+                              INBOX_VENDOR))
 
     @cached_property
     def line_matches(self) -> DataFrame:
-        return D.match_lines(self.notice_items, self.links, self.table("order_lines"),
-                             self.table("products")).persist()
+        return self._keep(D.match_lines(self.notice_items, self.links, self.table("order_lines"),
+                             self.table("products")))
 
     @cached_property
     def shipments(self) -> tuple[DataFrame, DataFrame]:

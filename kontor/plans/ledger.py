@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from kontor.operators import ledger as L
 from kontor.operators.issues import issue_report, union_issues
 from kontor.sources.tables import read_table, write_snapshot
+from kontor.session import keep_for_run, start_run
 
 MAIN_CLIENT = 1000000
 
@@ -34,11 +35,14 @@ class LedgerRun:
     persist: bool = True
     _cache: dict = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        start_run("ledger")
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist() if self.persist else df
+        return keep_for_run("ledger", df) if self.persist else df
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -254,7 +258,7 @@ def reconcile_open_items(spark: SparkSession, root: str, out: str | None = None,
     and the returned frame lists the rows written per table. Without it, the
     returned frame holds the same per-table row counts, computed lazily.
     """
-    run = _run(spark, root, create_vendor_invoices=create_vendor_invoices, persist=out is not None)
+    run = _run(spark, root, create_vendor_invoices=create_vendor_invoices)
     outputs = {
         "payments": run.payments.drop("block_no", "group_no"),
         "allocation_offsets": L.allocate_offsets(run.verdicts, run.items),

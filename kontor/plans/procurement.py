@@ -12,6 +12,7 @@ from kontor.operators import procurement as P
 from kontor.operators.issues import make_issues, union_issues
 from kontor.plans.intake import _write_or_count
 from kontor.sources.tables import read_table
+from kontor.session import keep_for_run, start_run
 
 STANDARD_ORDER_DOCTYPE = 1000030
 SHEET_SOURCE = 1000001
@@ -37,6 +38,12 @@ class ProcurementRun:
     as_of: dt.date = AS_OF
     excluded: tuple = EXCLUDED_VENDORS
 
+    def __post_init__(self) -> None:
+        start_run("procurement")
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return keep_for_run("procurement", df)
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
@@ -47,13 +54,13 @@ class ProcurementRun:
 
     @cached_property
     def routed(self) -> DataFrame:
-        return P.route_lines(self.table("order_lines"), self.eligible, self.table("products"),
-                             self.table("bom_lines")).persist()
+        return self._keep(P.route_lines(self.table("order_lines"), self.eligible, self.table("products"),
+                             self.table("bom_lines")))
 
     @cached_property
     def exploded(self) -> DataFrame:
-        return P.explode_bom(self.routed, self.table("bom_lines"), self.table("products"),
-                             self.as_of).persist()
+        return self._keep(P.explode_bom(self.routed, self.table("bom_lines"), self.table("products"),
+                             self.as_of))
 
     @cached_property
     def assigned(self) -> DataFrame:

@@ -11,6 +11,7 @@ from kontor.operators import sheet_orders as X
 from kontor.operators.issues import make_issues, union_issues
 from kontor.plans.intake import _write_or_count
 from kontor.sources.tables import read_table
+from kontor.session import keep_for_run, start_run
 
 MAIN_CLIENT = 1000000
 MAIN_ORG = 1000000
@@ -26,12 +27,18 @@ class SheetRun:
     root: str
     prefix: str = "bestellungen/"
 
+    def __post_init__(self) -> None:
+        start_run("sheets")
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return keep_for_run("sheets", df)
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
     @cached_property
     def rows(self) -> DataFrame:
-        return X.sheet_rows(self.table("workbook_rows"), self.prefix).persist()
+        return self._keep(X.sheet_rows(self.table("workbook_rows"), self.prefix))
 
     @cached_property
     def orders(self) -> DataFrame:

@@ -56,3 +56,24 @@ def cut_lineage(df, spark: SparkSession | None = None):
     if checkpoint_dir(spark):
         return df.checkpoint(eager=True)
     return df
+
+
+# Frames persisted by the latest run of each job, by job name.
+_RUN_FRAMES: dict[str, list] = {}
+
+
+def start_run(job: str) -> None:
+    """Release the frames that the previous run of `job` persisted, so cached
+    data does not pile up over many runs in one long-lived session (or one
+    stream's micro-batches). A released frame still referenced elsewhere stays
+    valid: Spark recomputes it when it is next used."""
+    for df in _RUN_FRAMES.pop(job, []):
+        df.unpersist()
+
+
+def keep_for_run(job: str, df):
+    """Persist df as a frame of the current run of `job`; the next run of
+    the job releases it."""
+    kept = df.persist()
+    _RUN_FRAMES.setdefault(job, []).append(kept)
+    return kept
