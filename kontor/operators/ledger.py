@@ -192,12 +192,14 @@ def classify_postings(accounts: DataFrame) -> DataFrame:
 
     The same ordered pass over each block also keeps what grouping needs: the
     row's ledger effect (debit minus credit), the block's running balance and
-    the previous row's document (`prev_doc`, a struct, null on a block's first
-    row), so the blocks are scanned once for both steps.
+    the previous row's document (`prev_doc`, null on a block's first row), so
+    the blocks are scanned once for both steps.
     """
+    w = Window.partitionBy("file", "block_no").orderBy("row_no")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cc, side = F.col("contra_class"), F.col("side")
-    same_doc_as_prev = F.coalesce(F.col("prev_doc").isNotNull()
-                                  & F.col("prev_doc.v").eqNullSafe(F.col("doc_no")), F.lit(False))
+    same_doc_as_prev = F.coalesce(F.col("has_prev") & F.col("prev_doc").eqNullSafe(F.col("doc_no")),
+                                  F.lit(False))
     is_invoice = ((side == "debtor") & cc.isin(*INVOICE_CLASSES["debtor"])) | \
                  ((side == "creditor") & cc.isin(*INVOICE_CLASSES["creditor"]))
     kind = (F.when(side.isNull(), F.lit("unclassified"))
@@ -212,9 +214,11 @@ def classify_postings(accounts: DataFrame) -> DataFrame:
                     F.coalesce(credit, -debit, _zero()))
               .otherwise(F.coalesce(debit, _zero()) - F.coalesce(credit, _zero())))
     effect = F.coalesce(debit, _zero()) - F.coalesce(credit, _zero())
-    inside = accounts.filter(F.col("block_no") >= 1).withColumn("effect", _money(effect))
-    blocks = running(inside, ["file", "block_no"], "row_no",
-                     sums={"running_balance": F.col("effect")}, prevs={"prev_doc": F.col("doc_no")})
+    blocks = (accounts.filter(F.col("block_no") >= 1)
+              .withColumn("effect", _money(effect))
+              .withColumn("running_balance", F.sum("effect").over(upto))
+              .withColumn("has_prev", F.lag("row_no").over(w).isNotNull())
+              .withColumn("prev_doc", F.lag("doc_no").over(w)))
     return (blocks.withColumn("kind", kind)
             .withColumn("amount", _money(amount))
             .withColumn("running_balance", _money(F.col("running_balance"))))
@@ -234,11 +238,13 @@ def group_open_items(postings: DataFrame) -> DataFrame:
     `classify_postings`, which carries the effect, running balance and
     previous document this rule reads.
     """
-    doc_changed = ~F.coalesce(F.col("prev_doc.v").eqNullSafe(F.col("doc_no")), F.lit(False))
+    w = Window.partitionBy("file", "block_no").orderBy("row_no") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    doc_changed = ~F.coalesce(F.col("prev_doc").eqNullSafe(F.col("doc_no")), F.lit(False))
     settled_so_far = F.abs(F.col("running_balance") - F.col("effect")) <= F.lit(TOLERANCE)
-    start = F.col("prev_doc").isNull() | (doc_changed & ~F.col("balance_set") & settled_so_far)
-    numbered = running(postings, ["file", "block_no"], "row_no", sums={"group_no": start.cast("int")})
-    return numbered.withColumn("group_no", F.col("group_no").cast("int")).drop("prev_doc")
+    start = ~F.col("has_prev") | (doc_changed & ~F.col("balance_set") & settled_so_far)
+    return (postings.withColumn("group_no", F.sum(start.cast("int")).over(w).cast("int"))
+            .drop("has_prev", "prev_doc"))
 
 
 def with_group_flags(grouped: DataFrame) -> DataFrame:
