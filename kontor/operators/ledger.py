@@ -195,8 +195,6 @@ def classify_postings(accounts: DataFrame) -> DataFrame:
     the previous row's document (`prev_doc`, null on a block's first row), so
     the blocks are scanned once for both steps.
     """
-    w = Window.partitionBy("file", "block_no").orderBy("row_no")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cc, side = F.col("contra_class"), F.col("side")
     same_doc_as_prev = F.coalesce(F.col("has_prev") & F.col("prev_doc").eqNullSafe(F.col("doc_no")),
                                   F.lit(False))
@@ -214,11 +212,15 @@ def classify_postings(accounts: DataFrame) -> DataFrame:
                     F.coalesce(credit, -debit, _zero()))
               .otherwise(F.coalesce(debit, _zero()) - F.coalesce(credit, _zero())))
     effect = F.coalesce(debit, _zero()) - F.coalesce(credit, _zero())
-    blocks = (accounts.filter(F.col("block_no") >= 1)
-              .withColumn("effect", _money(effect))
-              .withColumn("running_balance", F.sum("effect").over(upto))
-              .withColumn("has_prev", F.lag("row_no").over(w).isNotNull())
-              .withColumn("prev_doc", F.lag("doc_no").over(w)))
+    blocks = accounts.filter(F.col("block_no") >= 1).withColumn("effect", _money(effect))
+    # Chunked over the row number, so one account block holding a large share
+    # of all rows is still spread over many tasks.
+    blocks = running(blocks, ["file", "block_no"], "row_no",
+                     sums={"running_balance": F.col("effect")},
+                     prevs={"_prev": F.col("doc_no")})
+    blocks = (blocks.withColumn("has_prev", F.col("_prev").isNotNull())
+              .withColumn("prev_doc", F.col("_prev.v"))
+              .drop("_prev"))
     return (blocks.withColumn("kind", kind)
             .withColumn("amount", _money(amount))
             .withColumn("running_balance", _money(F.col("running_balance"))))
@@ -238,18 +240,16 @@ def group_open_items(postings: DataFrame) -> DataFrame:
     `classify_postings`, which carries the effect, running balance and
     previous document this rule reads.
     """
-    w = Window.partitionBy("file", "block_no").orderBy("row_no") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     doc_changed = ~F.coalesce(F.col("prev_doc").eqNullSafe(F.col("doc_no")), F.lit(False))
     settled_so_far = F.abs(F.col("running_balance") - F.col("effect")) <= F.lit(TOLERANCE)
     start = ~F.col("has_prev") | (doc_changed & ~F.col("balance_set") & settled_so_far)
-    return (postings.withColumn("group_no", F.sum(start.cast("int")).over(w).cast("int"))
-            .drop("has_prev", "prev_doc"))
+    numbered = running(postings, ["file", "block_no"], "row_no", sums={"group_no": start.cast("int")})
+    return numbered.withColumn("group_no", F.col("group_no").cast("int")).drop("has_prev", "prev_doc")
 
 
 def with_group_flags(grouped: DataFrame) -> DataFrame:
     """Attach group-level facts to every row: balance, balanced, write-offs,
-    bank rows. Same partitioning as the groups, so no exchange."""
+    bank rows."""
     wg = Window.partitionBy(*GROUP_KEY)
     return (grouped
             .withColumn("group_balance", _money(F.sum("effect").over(wg)))
@@ -258,8 +258,6 @@ def with_group_flags(grouped: DataFrame) -> DataFrame:
             .withColumn("n_bank", F.sum((F.col("kind") == "bank").cast("int")).over(wg)))
 
 
-# ---------------------------------------------------------------- L6 ----
-
 def group_balances(grouped: DataFrame) -> DataFrame:
     """One row per group with invoice and payment totals, balance and verdict."""
     kind, amount = F.col("kind"), F.col("amount")

@@ -58,7 +58,7 @@ class LedgerRun:
 
     @cached_property
     def postings(self) -> DataFrame:
-        return L.classify_postings(self.accounts)
+        return self._keep(L.classify_postings(self.accounts))
 
     @cached_property
     def grouped(self) -> DataFrame:
