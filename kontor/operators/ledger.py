@@ -249,13 +249,21 @@ def group_open_items(postings: DataFrame) -> DataFrame:
 
 def with_group_flags(grouped: DataFrame) -> DataFrame:
     """Attach group-level facts to every row: balance, balanced, write-offs,
-    bank rows."""
-    wg = Window.partitionBy(*GROUP_KEY)
-    return (grouped
-            .withColumn("group_balance", _money(F.sum("effect").over(wg)))
-            .withColumn("balanced", F.abs(F.col("group_balance")) <= F.lit(TOLERANCE))
-            .withColumn("has_write_off", F.max((F.col("kind") == "write_off")).over(wg))
-            .withColumn("n_bank", F.sum((F.col("kind") == "bank").cast("int")).over(wg)))
+    bank rows.
+
+    The facts are a grouped aggregate, combined partially before the shuffle,
+    joined back on the group key, so a group that never settles and grows
+    large is summed by many tasks and its rows are split by the skew join.
+    """
+    facts = (grouped.groupBy(*GROUP_KEY)
+             .agg(_money(F.sum("effect")).alias("group_balance"),
+                  F.max(F.col("kind") == "write_off").alias("has_write_off"),
+                  F.sum((F.col("kind") == "bank").cast("int")).alias("n_bank"))
+             .withColumn("balanced", F.abs(F.col("group_balance")) <= F.lit(TOLERANCE)))
+    facts = facts.select(*[F.col(k).alias("_g_" + k) for k in GROUP_KEY],
+                         "group_balance", "balanced", "has_write_off", "n_bank")
+    on = [grouped[k].eqNullSafe(facts["_g_" + k]) for k in GROUP_KEY]
+    return grouped.join(facts, on, "inner").drop(*["_g_" + k for k in GROUP_KEY])
 
 
 def group_balances(grouped: DataFrame) -> DataFrame:
