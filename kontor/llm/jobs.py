@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.llm import simhash_dedup
+from kontor.llm import fingerprints, secret_scan, simhash_dedup
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,3 +15,13 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash_dedup.fingerprint_groups(documents(spark, folder))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, its likeness to an edited copy and to the next document."""
+    return fingerprints.fingerprint_report(documents(spark, folder))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document."""
+    return secret_scan.secret_report(documents(spark, folder))
