@@ -3,9 +3,18 @@ reads the folder's tables whole."""
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.llm import fingerprints, secret_scan, simhash_dedup
+from kontor.llm import fingerprints, mixing, secret_scan, simhash_dedup, token_planes, toxicity
+from kontor.llm.tables import shared_folder
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,3 +34,20 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document."""
     return secret_scan.secret_report(documents(spark, folder))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.toxicity_report(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def document_token_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to a new token file and read it back."""
+    path = f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
+    token_planes.write_tokens(documents(spark, folder), path, tokenizer_file("byte_bpe_50k.json"))
+    return token_planes.token_report(token_planes.read_tokens(spark, path))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn so that small sources are read up to twice."""
+    return mixing.mix(documents(spark, folder), most_passes=2.0).drop("text_hash")
