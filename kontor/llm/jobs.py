@@ -8,7 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.llm import fingerprints, mixing, secret_scan, simhash_dedup, token_planes, toxicity
+from kontor.llm import (fingerprints, lattice_dedup, mixing, retrieval_packing, secret_scan, simhash_dedup,
+                        token_planes, toxicity)
 from kontor.llm.tables import shared_folder
 
 
@@ -51,3 +52,14 @@ def document_token_file(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Documents drawn so that small sources are read up to twice."""
     return mixing.mix(documents(spark, folder), most_passes=2.0).drop("text_hash")
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every vector."""
+    return lattice_dedup.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training windows."""
+    return retrieval_packing.packing_report(
+        retrieval_packing.pack(documents(spark, folder), tokenizer_file("word_bpe_49k.json")))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 MOST_LABELLED = 100_000
 #: Words with a score of their own at most; all others share one small negative score.
 MOST_WORDS = 20_000
-#: Weight of the prior, in documents.
+#: Weight of the corpus-wide word shares in the prior, in documents; half a document more keeps unseen words finite.
 PRIOR = 10.0
 #: Log-odds, less their standard errors, that a word needs for a score of its own.
 LEAST_SCORE = 1.0
@@ -112,8 +112,8 @@ def fit(docs: DataFrame, labels: DataFrame, calibration: Column) -> ToxicityMode
     toxic, clean = n.get(1, 0), n.get(0, 0)
     if not toxic or not clean:
         return ToxicityModel({}, 1.0, bias=30.0 if toxic else -30.0, slope=0.0)
-    prior = (F.col("a") + F.col("b")) / (toxic + clean) * PRIOR
-    odds = lambda count, total: F.log((count + prior) / (total + PRIOR - count - prior + 1e-6))
+    prior = (F.col("a") + F.col("b")) / (toxic + clean) * PRIOR + 0.5
+    odds = lambda count, total: F.log((count + prior) / (total + PRIOR + 1 - count - prior))
     counts = (learned.select("toxic", F.explode("seen").alias("word")).groupBy("word")
               .agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).filter("a > 2"))
     error = F.sqrt(1 / (F.col("a") + prior) + 1 / (F.col("b") + prior))
