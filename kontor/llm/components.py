@@ -64,8 +64,8 @@ def spread_cells(rows: DataFrame, cell: str, member: str) -> DataFrame:
         F.xxhash64(cell, F.least("piece", "other"), F.greatest("piece", "other")).alias("group"))
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-    """Columns of sorted batches, cut between groups, TASK_ROWS rows or more at a time."""
+def whole_groups(batches: Iterator[pa.RecordBatch], task_rows: int = TASK_ROWS) -> Iterator[dict[str, np.ndarray]]:
+    """Columns of sorted batches, cut between groups, task_rows rows or more at a time."""
     held: list[pa.RecordBatch] = []
     n = 0
 
@@ -76,7 +76,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.nda
     for batch in batches:
         held.append(batch)
         n += batch.num_rows
-        if n < TASK_ROWS:
+        if n < task_rows:
             continue
         table = pa.Table.from_batches(held)
         group = table["group"].to_numpy()

@@ -8,8 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.llm import (fingerprints, lattice_dedup, mixing, retrieval_packing, secret_scan, simhash_dedup,
-                        token_planes, toxicity)
+from kontor.llm import (fingerprints, lattice_dedup, mixing, repeated_bytes, repeated_passages,
+                        retrieval_packing, secret_scan, simhash_dedup, token_planes, toxicity)
 from kontor.llm.tables import shared_folder
 
 
@@ -63,3 +63,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training windows."""
     return retrieval_packing.packing_report(
         retrieval_packing.pack(documents(spark, folder), tokenizer_file("word_bpe_49k.json")))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 50-word passages of earlier documents."""
+    return repeated_passages.passage_report(repeated_passages.remove_repeated_passages(documents(spark, folder)))
+
+
+def bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 100-byte strings that stand earlier."""
+    return repeated_bytes.byte_report(repeated_bytes.remove_repeated_bytes(documents(spark, folder)))
