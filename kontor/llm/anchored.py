@@ -25,6 +25,8 @@ CHUNK = 1 << 20
 #: Spans of one anchor that are compared in one group. Anchors with more have their
 #: windows dealt over several groups by content.
 GROUP_SPANS = 5_000
+#: Spans that a task holds before it looks for repeats among them.
+HELD_SPANS = 400_000
 BASE = 0x9E3779B97F4A7C15 | 1
 
 #: (first symbol of each document, symbols) of a list of texts.
@@ -158,13 +160,16 @@ def documents_in_pieces(batches: Iterator[pa.RecordBatch], symbols: Symbols, len
 
 
 def repeated_spans(docs: DataFrame, symbols: Symbols, length: int, gram: int, within: bool,
-                   compare: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+                   compare: Callable[[np.ndarray, np.ndarray], np.ndarray],
+                   plain: Callable[[bytes], np.ndarray] | None = None) -> DataFrame:
     """Symbols covered by windows that also start earlier: (doc_id, start, stop), which may overlap.
 
     Earlier means in a document with a smaller doc_id or, if `within`, also before
     in the same document. compare(symbols, starts) numbers the windows that begin at
-    `starts`, equal ones alike and unique ones -1.
+    `starts`, equal ones alike and unique ones -1. It gets a text's symbols as plain()
+    gives them, by default as hashes.
     """
+    plain = plain or (lambda text: symbols([text])[1])
     texts = docs.filter("doc_id is not null and text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
     names = ["group", "content", "doc_id", "start", "stop", "known"]
     kind = "group long, content long, doc_id long, start long, stop long, known boolean"
@@ -187,8 +192,10 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, length: int, gram: int, wi
             group, content, doc, start, stop = (c[order] for c in (group, content, doc, start, stop))
             same = np.append(False, (group[1:] == group[:-1]) & (content[1:] == content[:-1]))
             known = later(same, doc, start) if len(doc) else same
-            yield rows(group[~known], content[~known], doc[~known], start[~known], stop[~known],
-                       np.zeros((~known).sum(), bool), names=names)
+            open_ = np.flatnonzero(~known)
+            open_ = open_[np.argsort(order[open_])]  # in the order of the documents, which packs better
+            yield rows(group[open_], content[open_], doc[open_], start[open_], stop[open_],
+                       np.zeros(len(open_), bool), names=names)
             doc, start, stop = merged(doc[known], start[known], stop[known])
             spread = mixed(doc.view("u8") + start.view("u8")).view("i8")
             yield rows(spread, spread, doc, start, stop, np.ones(len(doc), bool), names=names)
@@ -198,7 +205,7 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, length: int, gram: int, wi
             owner = np.searchsorted(first, start, side="right") - 1
             move = place[owner] - first[owner]
             held.append((anchor.view("i8"), content.view("i8"), ids[owner], start + move, stop + move))
-            if sum(len(h[0]) for h in held) >= 1_000_000:
+            if sum(len(h[0]) for h in held) >= HELD_SPANS:
                 yield from settle()
                 held = []
         if held:
@@ -231,7 +238,7 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, length: int, gram: int, wi
         """Contents of the wanted spans, as symbols; those of large groups as single windows."""
         for batch in batches:
             for doc_id, text, wanted_ in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "text", "spans"))):
-                _, codes = symbols([text])
+                codes = plain(text)
                 found = []
                 for s in wanted_:
                     content = codes[s["start"]:s["stop"]]
@@ -239,15 +246,17 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, length: int, gram: int, wi
                         found.append((s["group"], doc_id, s["start"], content.tobytes()))
                         continue
                     at = np.arange(len(content) - length + 1)
-                    share = RunHashes(content)(at, at + length) % np.uint64(s["groups"])
+                    share = RunHashes(content.astype("u8"))(at, at + length) % np.uint64(s["groups"])
                     group = mixed(share + np.int64(s["group"]).view("u8")).view("i8")
                     found += [(int(g), doc_id, s["start"] + int(a), content[a:a + length].tobytes()) for a, g in zip(at, group)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["group", "doc_id", "start", "content"])
 
+    symbol = plain(b"").dtype
+
     def settle_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in whole_groups(batches, 20_000):
-            size = np.array([len(c) // 8 for c in part["content"]])
-            codes = np.frombuffer(b"".join(part["content"]), "u8")
+        for part in whole_groups(batches, GROUP_SPANS):
+            codes = np.frombuffer(b"".join(part["content"]), symbol)
+            size = np.array([len(c) for c in part["content"]]) // codes.itemsize
             begin = np.cumsum(size) - size
             owner = np.repeat(np.arange(len(size)), size - length + 1)
             offset = np.arange(len(owner)) - np.repeat(np.cumsum(size - length + 1) - (size - length + 1), size - length + 1)

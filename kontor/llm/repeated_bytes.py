@@ -20,43 +20,59 @@ from kontor.llm.anchored import byte_symbols, repeated_spans, union_of, with_spa
 
 LEAST_BYTES = 100
 #: Bytes in the run that brings equal strings together.
-ANCHOR_BYTES = 20
+ANCHOR_BYTES = 32
 
 
-def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Start positions in the order of the `depth` symbols that follow, or more."""
-    rank, level = np.unique(text, return_inverse=True)[1].astype("i8"), 1
+def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Sort the suffixes of a byte text by their first `depth` bytes or more.
+
+    Returns their start positions in order; for each position the number of its
+    suffix's first `known` bytes among all such strings, in order; and `known`, the
+    largest power of two up to depth (8 at least)."""
+    padded = np.append(text, np.zeros(7, "u1")).astype("u8")
+    eight = np.zeros(len(text), "u8")
+    for k in range(8):
+        eight = eight << np.uint64(8) | padded[k:k + len(text)]
+    rank, level = np.unique(eight, return_inverse=True)[1].astype("i8"), 8
+    known, shorter = level, rank
     while level < depth:
         after = np.zeros(len(rank), "i8")
         after[:-level] = rank[level:] + 1
         rank = np.unique(rank * (len(rank) + 1) + after, return_inverse=True)[1].astype("i8")
         level *= 2
-    return np.argsort(rank, kind="stable")
+        if level <= depth:
+            known, shorter = level, rank
+    return np.argsort(rank, kind="stable").astype("i4"), shorter.astype("i4"), known
 
 
 def long_intervals(text: np.ndarray, least: int) -> np.ndarray:
     """For each position the number of the interval of suffixes that share its first
-    `least` symbols, -1 where no other suffix does."""
-    order = suffix_order(text, least)
-    place = np.empty(len(order), "i8")
-    place[order] = np.arange(len(order))
-    # follow[i] is the place of the suffix one symbol shorter than the i-th. Its interval, extended
-    # backward by the i-th suffix's first symbol (the transform's entry there), is the i-th suffix's interval.
+    `least` bytes (8 at least), -1 where no other suffix does."""
+    order, known_prefix, length = suffix_order(text, least)
+    place = np.empty(len(order), "i4")
+    place[order] = np.arange(len(order), dtype="i4")
+    # follow[i] is the place of the suffix one byte shorter than the i-th. Its interval, extended
+    # backward by the i-th suffix's first byte (the transform's entry there), is the i-th suffix's interval.
     follow = place[np.minimum(order + 1, len(order) - 1)]
     head = text[order]
-    interval, alive = np.zeros(len(order), "i8"), np.arange(len(order))
-    for _ in range(least):
+    interval = known_prefix[order]  # sorting has found the intervals up to this length
+    interval[np.bincount(interval)[interval] < 2] = -1
+    alive = np.flatnonzero(interval >= 0).astype("i4")
+    while length < least and len(alive):
         shorter = interval[follow[alive]]
-        alive, shorter = alive[shorter >= 0], shorter[shorter >= 0]
-        new = np.append(True, (shorter[1:] != shorter[:-1]) | (head[alive][1:] != head[alive][:-1]))[:len(alive)]
-        number = np.cumsum(new) - 1
-        several = np.bincount(number, minlength=1)[number] > 1 if len(number) else np.zeros(0, bool)
-        alive, number = alive[several], number[several]
-        interval = np.full(len(order), -1)
-        interval[alive] = number
+        kept = shorter >= 0
+        interval[alive] = -1
+        alive, shorter = alive[kept], shorter[kept]
         if not len(alive):
             break
-    found = np.empty(len(order), "i8")
+        first = head[alive]
+        new = np.append(True, (shorter[1:] != shorter[:-1]) | (first[1:] != first[:-1]))
+        edge = np.append(new, True)
+        several = ~(edge[:-1] & edge[1:])
+        alive, number = alive[several], np.cumsum(new, dtype="i4")[several]
+        interval[alive] = number
+        length += 1
+    found = np.empty(len(order), "i4")
     found[order] = interval
     return found
 
@@ -69,7 +85,8 @@ def remove_repeated_bytes(docs: DataFrame, least: int = LEAST_BYTES) -> DataFram
     bytes left, which may cut a character) for every row. Null texts count as empty.
     Rows without doc_id lose nothing; rows that repeat a doc_id count as the same document.
     """
-    found = repeated_spans(docs, byte_symbols, least, ANCHOR_BYTES, True, lambda s, at: long_intervals(s, least)[at])
+    found = repeated_spans(docs, byte_symbols, least, ANCHOR_BYTES, True, lambda s, at: long_intervals(s, least)[at],
+                           plain=lambda text: np.frombuffer(text, "u1"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

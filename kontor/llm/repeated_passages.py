@@ -22,7 +22,7 @@ from kontor.llm.anchored import repeated_spans, union_of, with_spans, word_symbo
 
 WINDOW_WORDS = 50
 #: Words in the run that brings equal windows together.
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 16
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
