@@ -26,7 +26,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     Returns (block, doc_id, text, next_text) with null texts as empty. Ids are cut
     into ranges that are ordered each for itself, and only the first text of each
     range moves to the range before it. Rows without doc_id are left out; equal
-    doc_ids follow each other in the order of their texts' hashes.
+    doc_ids follow each other in the order of their texts' hashes, repeated rows count once.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter("doc_id is not null")
     low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
@@ -39,8 +39,12 @@ def with_next_text(docs: DataFrame) -> DataFrame:
         F.coalesce(F.lag("block").over(order), F.max("block").over(Window.partitionBy(F.lit(1)))).alias("before"), "first_id")
     seam = (docs.select("doc_id", "text").join(turn, F.col("doc_id") == F.col("first_id"))
             .groupBy("before").agg(F.min_by("text", F.xxhash64("text")).alias("seam_text")))
-    follows = F.lead("text").over(Window.partitionBy("block").orderBy("doc_id", F.xxhash64("text")))
-    return (docs.withColumn("within", follows).join(seam, F.col("block") == F.col("before"), "left")
+    docs = docs.withColumn("hash", F.xxhash64("text"))
+    ordered = Window.partitionBy("block").orderBy("doc_id", "hash")
+    # Of repeated rows the last is followed by another document; only that one stays.
+    last = ~(F.lead("doc_id").over(ordered).eqNullSafe(F.col("doc_id")) & F.lead("hash").over(ordered).eqNullSafe(F.col("hash")))
+    followed = docs.withColumns({"within": F.lead("text").over(ordered), "last": last}).filter("last")
+    return (followed.join(seam, F.col("block") == F.col("before"), "left")
             .select("block", "doc_id", "text", F.coalesce("within", "seam_text").alias("next_text")))
 
 
