@@ -2,59 +2,86 @@
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: Id that ends each document.
+#: Id that ends each document, as it stands in the ids.
 END_ID = 2
+END = END_ID.to_bytes(4, "little")
+#: What makes white space uneven: other kinds than blanks and line breaks, or two in a row.
+UNEVEN = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"] + ["  ", " \n", "\n ", "\n\n"]
 #: Words whose ids a worker remembers; beyond that it starts afresh, which bounds its memory.
 REMEMBERED = 400_000
 
 
+MARKS = ".,;:!?#%&*$|)"
+
+
 class WordIds(dict):
-    """Ids of a word with the blank before it, as little-endian 32-bit integers."""
+    """Ids of words, as little-endian 32-bit integers; `before` is what stands before each word."""
 
-    def __init__(self, encode):
-        self.encode = encode
+    def __init__(self, encode, before: str = ""):
+        self.encode, self.before = encode, before
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self[word] = self.encode(" " + word)
+        # A letter followed by marks is always a place where a text is split.
+        core = word.rstrip(MARKS)
+        if core != word and core[-1:].isalpha():
+            ids = self[core] + self.encode(word[len(core):])
+        else:
+            ids = self.encode(self.before + word)
+        self[word] = ids
         return ids
 
 
 class TextEncoder:
     """Encode whole texts, remembering words.
 
-    Both kinds of tokenizer file here split a text before a blank that stands
-    between two other characters, whatever surrounds them, so a text's ids are
-    those of its blank-separated words in a row. Texts with several blanks in a
+    Both kinds of tokenizer file here split a text before a blank, and around a line
+    break, that stands between two other characters, so a text's ids are those of
+    its words and line breaks in a row. Texts with several blanks in a
     row, blanks beside other white space, or special-token strings go to the
     library whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words = WordIds(self.whole)
+        self.whole_only = UNEVEN + [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model = self.tokenizer.model
+        normal = self.tokenizer.normalizer
+        self.lowers = normal is not None and normal.normalize_str("A") == "a"
+        # How a piece shows the blank before its word, if it keeps it.
+        self.blank = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
+        self.later = WordIds(self.word, " ")
+        self.first = WordIds(self.word)
+        self.line_break = self.whole("\n")
+
+    def word(self, text: str) -> bytes:
+        """Ids of one word, with or without a blank before it. Words of ASCII letters
+        are a single piece to the merge table, which then is asked directly."""
+        letters = text.removeprefix(" ")
+        if not (letters.isascii() and letters.isalpha()):
+            return self.whole(text)
+        piece = (self.blank if letters != text else "") + (letters.lower() if self.lowers else letters)
+        return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
 
     def whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __call__(self, text: str | None) -> bytes:
         """Ids of a text (null: empty) with END_ID after them, four bytes each."""
         text = text or ""
-        first, *rest = text.split(" ")
-        plain = "  " not in text and " \n" not in text and "\n " not in text and text[-1:] != " " and text.isprintable()
-        if not plain:
-            plain = not any(a in text for a in ("  ", " \n", "\n ", "\t", "\r", "\x0b", "\x0c", "\x85", "\xa0", " ", " ")) \
-                and text[-1:] != " "
-        if not plain or any(s in text for s in self.special):
-            return self.whole(text) + END_ID.to_bytes(4, "little")
-        return self.whole(first) + b"".join(map(self.words.__getitem__, rest)) + END_ID.to_bytes(4, "little")
+        if text != text.strip() or any(s in text for s in self.whole_only):
+            return self.whole(text) + END
+        lines = []
+        for line in text.split("\n"):
+            first, *later = line.split(" ")
+            lines.append(self.first[first] + b"".join(map(self.later.__getitem__, later)))
+        return self.line_break.join(lines) + END
 
 
 @lru_cache(maxsize=2)
