@@ -163,10 +163,12 @@ def changed_since(src: DataFrame, tgt: DataFrame, key: Sequence[str],
 
 
 def backfill_columns(src: DataFrame, tgt: DataFrame, key: Sequence[str],
-                     cols: Sequence[str], keep_unmatched: Iterable[str] = ()) -> DataFrame:
+                     cols: Sequence[str], keep_unmatched: Iterable[str] = (),
+                     client: int | None = None) -> DataFrame:
     """Second load pass: take `cols` from the source row with the same key,
     nulls included. Unmatched rows get null, except `keep_unmatched` columns,
-    which keep their value. One left join covers all columns."""
+    which keep their value. With `client`, other tenants' rows stay as they
+    are. One left join covers all columns."""
     keep = set(keep_unmatched)
     s = src.select(*key, *[_src_col(src, c).alias(f"s__{c}") for c in cols]) \
         .withColumn("s__hit", F.lit(True))
@@ -176,7 +178,10 @@ def backfill_columns(src: DataFrame, tgt: DataFrame, key: Sequence[str],
     for f in tgt.schema.fields:
         if f.name in cols:
             unmatched = F.col(f.name) if f.name in keep else F.lit(None)
-            out.append(F.when(hit, F.col(f"s__{f.name}")).otherwise(unmatched)
+            filled = F.when(hit, F.col(f"s__{f.name}")).otherwise(unmatched)
+            if client is not None:
+                filled = F.when(F.col("ad_client_id") == client, filled).otherwise(F.col(f.name))
+            out.append(filled
                        .cast(f.dataType).alias(f.name))
         else:
             out.append(F.col(f.name))

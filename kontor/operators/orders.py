@@ -179,7 +179,7 @@ def sku_suffixes(products: DataFrame, vendor_products: DataFrame, client: int) -
     starts = F.sequence(F.lit(1), F.length("sku"))
     return (prods.join(vp, "m_product_id")
             .select("vendor_id", "m_product_id",
-                    F.explode(F.transform(starts, lambda i: F.substring(F.col("sku"), i, 10_000)))
+                    F.explode(F.transform(starts, lambda i: F.substring(F.col("sku"), i, F.length("sku"))))
                     .alias("suffix"))
             .distinct())
 

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, functions as F
 from kontor.session import cut_lineage
 
 QTY = "decimal(18,6)"
-MAX_BOM_DEPTH = 64
 
 
 def eligible_orders(orders: DataFrame, doctype: int, source: int, any_status: bool = False) -> DataFrame:
@@ -58,7 +57,7 @@ def valid_bom_lines(bom_lines: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def explode_bom(routed: DataFrame, bom_lines: DataFrame, products: DataFrame, as_of: dt.date,
-                path_qty: bool = True, max_depth: int = MAX_BOM_DEPTH) -> DataFrame:
+                path_qty: bool = True) -> DataFrame:
     """Expand assembled lines through nested BOMs valid on `as_of`.
 
     One row per root-to-leaf path (product ids from the sold product to the
@@ -81,7 +80,7 @@ def explode_bom(routed: DataFrame, bom_lines: DataFrame, products: DataFrame, as
                         F.lit(False).alias("pct")))
     spark = routed.sparkSession
     out = None
-    for _ in range(max_depth):
+    while True:  # ends, since no path visits a product twice
         step = frontier.join(edges, "node", "left")
         # A frontier node without valid lines: the root (depth 0) or a descended BOM.
         missing = step.filter(F.col("component_id").isNull()).select(
@@ -109,8 +108,6 @@ def explode_bom(routed: DataFrame, bom_lines: DataFrame, products: DataFrame, as
             "c_orderline_id", F.col("component_id").alias("node"), "path", "bom_line", "qty", "depth", "pct")
         if frontier.isEmpty():
             break
-    else:
-        raise ValueError(f"bill of materials deeper than {max_depth} levels")
     return out.select("c_orderline_id", "path", "component_id", F.col("bom_line").cast("int"),
                       F.col("depth").cast("int"), "qty", "error")
 
@@ -120,10 +117,11 @@ def assign_vendors(routed: DataFrame, exploded: DataFrame, vendor_products: Data
     """Exactly one active vendor per bought product or BOM leaf: 'assigned',
     'no_vendor', 'several_vendors' or 'excluded'."""
     bought = (routed.filter((F.col("route") == "buy") & F.col("error").isNull())
-              .select("c_orderline_id", F.lit(None).cast("array<bigint>").alias("path"), "m_product_id",
+              .select("c_orderline_id", F.lit(None).cast("array<bigint>").alias("path"),
+                      F.lit(None).cast("int").alias("bom_line"), "m_product_id",
                       F.col("qtyordered").cast(QTY).alias("qty")))
     leaves = (exploded.filter(F.col("error").isNull())
-              .select("c_orderline_id", "path", F.col("component_id").alias("m_product_id"), "qty"))
+              .select("c_orderline_id", "path", "bom_line", F.col("component_id").alias("m_product_id"), "qty"))
     demand = bought.unionByName(leaves)
     vendors = (vendor_products.filter(F.col("isactive") == "Y")
                .groupBy("m_product_id")
@@ -134,7 +132,7 @@ def assign_vendors(routed: DataFrame, exploded: DataFrame, vendor_products: Data
     verdict = (F.when(n == 0, F.lit("no_vendor")).when(n >= 2, F.lit("several_vendors"))
                .when(F.col("only_vendor").isin(*excluded), F.lit("excluded"))
                .otherwise(F.lit("assigned")))
-    return j.select("c_orderline_id", "path", "m_product_id", "qty",
+    return j.select("c_orderline_id", "path", "bom_line", "m_product_id", "qty",
                     F.when(n == 1, F.col("only_vendor")).cast("bigint").alias("vendor_id"),
                     verdict.alias("verdict"))
 
@@ -171,17 +169,15 @@ def build_purchase_orders(assigned: DataFrame, routed: DataFrame, failed: DataFr
 
 
 def build_purchase_lines(assigned: DataFrame, routed: DataFrame, headers: DataFrame,
-                         exploded: DataFrame, vendor_products: DataFrame) -> DataFrame:
+                         vendor_products: DataFrame) -> DataFrame:
     """One priced purchase line per demand row, linked to its sales line; a
     component's line number is the sales line plus its BOM line div 10."""
     prices = (vendor_products.filter(F.col("isactive") == "Y")
               .groupBy("m_product_id", F.col("c_bpartner_id").alias("vendor_id"))
               .agg(F.max("pricelist").alias("price")))
-    bom_line = exploded.select("c_orderline_id", "path", F.col("bom_line"))
     j = (assigned.filter(F.col("verdict") == "assigned")
          .join(routed.select("c_orderline_id", "c_order_id", F.col("line").alias("sales_line")), "c_orderline_id")
          .join(headers.select("c_order_id", "vendor_id"), ["c_order_id", "vendor_id"], "left_semi")
-         .join(bom_line, ["c_orderline_id", "path"], "left")
          .join(prices, ["m_product_id", "vendor_id"], "left"))
     line = F.when(F.col("path").isNull(), F.col("sales_line")) \
         .otherwise(F.col("sales_line") + F.floor(F.col("bom_line") / 10).cast("int"))

@@ -160,7 +160,7 @@ def match_contacts(orders: DataFrame, partners_of_orders: DataFrame, contacts: D
          .join(partners_of_orders.select("file", "first_row", "c_bpartner_id"), ["file", "first_row"]))
     suffixes = o.select("file", "first_row", "c_bpartner_id", F.explode(F.transform(
         F.sequence(F.lit(1), F.greatest(F.length("sheet_digits"), F.lit(1))),
-        lambda i: F.substring(F.col("sheet_digits"), i, 100))).alias("digits")) \
+        lambda i: F.substring(F.col("sheet_digits"), i, F.length("sheet_digits")))).alias("digits")) \
         .filter(F.length("digits") > 0)
     phone_hits = (suffixes.join(cons.filter(F.length("digits") > 0), ["c_bpartner_id", "digits"])
                   .groupBy("file", "first_row")

@@ -122,17 +122,27 @@ def tenant_scope_products(spark: SparkSession, root: str, client: int = MAIN_CLI
 AGED_FACTS_ISO_YEAR = 2014
 
 
-def purge_aged_facts(spark: SparkSession, root: str, facts: DataFrame,
-                     before_iso_year: int = AGED_FACTS_ISO_YEAR, out: str | None = None) -> DataFrame:
-    """Accounting postings of inactive products that have a posting dated
-    before the ISO week-based year: all postings of such a product are
-    deleted, so the product itself can be purged next. Returns the deleted
-    postings per product (written with the remaining postings under `out`)."""
+def purge_aged_facts(spark: SparkSession, root: str, before_iso_year: int = AGED_FACTS_ISO_YEAR,
+                     out: str | None = None) -> DataFrame:
+    """Delete all accounting postings of inactive products that have one dated
+    before the ISO week-based year, so that the product can be purged next.
+    Returns per such product how many postings were that old and how many were
+    deleted (written with the remaining postings under `out`)."""
+    facts = _t(spark, root, "fact_acct")
     doomed, remaining = C.purge_aged_facts(facts, _t(spark, root, "products"), "m_product_id", "dateacct",
                                            before_iso_year, scope="product")
-    report = (doomed.groupBy("m_product_id")
-              .agg(F.count(F.lit(1)).alias("deleted"),
-                   F.min("dateacct").alias("first_posting"), F.max("dateacct").alias("last_posting")))
+    aged = F.expr("extract(YEAROFWEEK FROM dateacct)") < before_iso_year
+    report = doomed.groupBy("m_product_id").agg(F.count_if(aged).alias("aged"), F.count(F.lit(1)).alias("deleted"))
     if out is not None:
         write_snapshot({"fact_acct": remaining, "purge_report": report}, out)
     return report
+
+
+# Result of purge_aged_facts with its default year.
+PURGE_AGED_FACTS_SQL = """
+WITH dead AS (SELECT DISTINCT m_product_id FROM products WHERE isactive = 'N')
+SELECT f.m_product_id, COUNT(*) FILTER (WHERE isoyear(f.dateacct) < 2014) AS aged, COUNT(*) AS deleted
+FROM fact_acct f JOIN dead d ON d.m_product_id = f.m_product_id
+GROUP BY f.m_product_id
+HAVING COUNT(*) FILTER (WHERE isoyear(f.dateacct) < 2014) > 0
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -45,6 +45,24 @@ TENANT_DEFAULTS = {
 }
 
 
+# Stands between a file's path and its content's hash while a run works on it.
+DELIVERY_MARK = "\x1f"
+
+
+def plain_paths(df: DataFrame) -> DataFrame:
+    """Paths as they were delivered, in the path and issue columns."""
+    return df.withColumns({c: F.substring_index(F.col(c), DELIVERY_MARK, 1)
+                           for c, kind in df.dtypes if kind == "string" and c in ("path", "source", "key")})
+
+
+def _by_path(job):
+    """Let a job return paths as they were delivered."""
+    @wraps(job)
+    def run(*args, **kwargs):
+        return plain_paths(job(*args, **kwargs))
+    return run
+
+
 @dataclass
 class IntakeRun:
     """Frames of one intake run over the inbox and the ERP tables."""
@@ -57,7 +75,7 @@ class IntakeRun:
     stored: dict[str, DataFrame] | None = None
 
     def __post_init__(self) -> None:
-        start_run("intake")
+        start_run(self.spark, "intake")
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return keep_for_run("intake", df)
@@ -69,7 +87,11 @@ class IntakeRun:
 
     @cached_property
     def inbox(self) -> DataFrame:
-        return self.files if self.files is not None else self.table("inbox_files")
+        if self.files is not None:
+            return self.files
+        # A path that arrives with two contents is two deliveries; all steps join on path.
+        delivery = F.concat_ws(DELIVERY_MARK, "path", F.hex(F.xxhash64("content")))
+        return self.table("inbox_files").withColumn("path", delivery)
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -169,36 +191,43 @@ def _run(spark: SparkSession, root: str) -> IntakeRun:
     return IntakeRun(spark, root)
 
 
+@_by_path
 def order_documents(spark: SparkSession, root: str) -> DataFrame:
     """One row per readable order document of the inbox."""
     return _run(spark, root).docs.drop("order")
 
 
+@_by_path
 def parse_document_dates(spark: SparkSession, root: str) -> DataFrame:
     """Order dates normalised to UTC timestamps."""
     return _run(spark, root).dates
 
 
+@_by_path
 def resolve_order_parties(spark: SparkSession, root: str) -> DataFrame:
     """Supplier, buyer, invoice recipient and delivery party per order."""
     return _run(spark, root).parties
 
 
+@_by_path
 def resolve_order_customers(spark: SparkSession, root: str) -> DataFrame:
     """The customer each order denotes."""
     return _run(spark, root).customers
 
 
+@_by_path
 def price_order_items(spark: SparkSession, root: str) -> DataFrame:
     """Order items with unit price, VAT rate and description."""
     return _run(spark, root).items.drop("modified")
 
 
+@_by_path
 def match_item_products(spark: SparkSession, root: str) -> DataFrame:
     """Order items matched to the vendor's products by SKU suffix."""
     return _run(spark, root).matched.drop("modified")
 
 
+@_by_path
 def resolve_tax_categories(spark: SparkSession, root: str) -> DataFrame:
     """Tax category of each order item."""
     return _run(spark, root).taxes
@@ -209,34 +238,40 @@ def ensure_units(spark: SparkSession, root: str) -> DataFrame:
     return O.new_units(_run(spark, root).items, KNOWN_UNITS)
 
 
+@_by_path
 def create_products_from_orders(spark: SparkSession, root: str) -> DataFrame:
     """Products that incoming orders name but the catalogue lacks."""
     run = _run(spark, root)
     return O.create_products(run.matched, run.items, run.taxes, DEFAULT_CATEGORY)
 
 
+@_by_path
 def upsert_vendor_prices(spark: SparkSession, root: str) -> DataFrame:
     """Vendor price rows set from the latest order item."""
     run = _run(spark, root)
     return O.upsert_vendor_prices(run.matched, run.items, run.table("vendor_products"))
 
 
+@_by_path
 def upsert_orders_from_xml(spark: SparkSession, root: str) -> DataFrame:
     """Insert, update or reject a sales order per order document."""
     return _run(spark, root).upserts[0].select("path", "order_id", "vendor_id", "action", "c_order_id",
                                                "c_bpartner_id", "dateordered")
 
 
+@_by_path
 def upsert_order_lines_from_xml(spark: SparkSession, root: str) -> DataFrame:
     """Insert or update an order line per document item."""
     return _run(spark, root).upserts[1]
 
 
+@_by_path
 def complete_orders(spark: SparkSession, root: str) -> DataFrame:
     """Order status after each applied document: completed or draft."""
     return O.complete_orders(_run(spark, root).upserts[0])
 
 
+@_by_path
 def resolve_tenant_defaults(spark: SparkSession, root: str) -> DataFrame:
     """Order documents with the tenant's default category, price-list
     version, shipper and drop-ship warehouse attached."""
@@ -270,21 +305,25 @@ def load_orders(run: IntakeRun) -> dict[str, DataFrame]:
             "issues": run.order_issues()}
 
 
+@_by_path
 def dispatch_notice_items(spark: SparkSession, root: str) -> DataFrame:
     """One row per shipped item of every readable dispatch notice."""
     return _run(spark, root).notice_items.drop("modified")
 
 
+@_by_path
 def link_dispatch_notices(spark: SparkSession, root: str) -> DataFrame:
     """Each dispatch notice linked to the one order it names."""
     return _run(spark, root).links
 
 
+@_by_path
 def match_dispatch_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each shipped item judged against its order line."""
     return _run(spark, root).line_matches.select("path", "item_pos", "line", "c_orderline_id", "verdict")
 
 
+@_by_path
 def build_shipments(spark: SparkSession, root: str) -> DataFrame:
     """One shipment per linked notice."""
     return _run(spark, root).shipments[0]
@@ -308,6 +347,7 @@ def validate_order_xml(spark: SparkSession, root: str, xsd_path: str | None = No
 
 
 def _write_or_count(outputs: dict[str, DataFrame], out: str | None) -> DataFrame:
+    outputs = {name: plain_paths(df) for name, df in outputs.items()}
     if out is not None:
         return write_snapshot(outputs, out)
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table"), "rows")
@@ -348,7 +388,7 @@ def stored_order_state(orders: DataFrame, lines: DataFrame | None,
 # Steps whose errors fail the whole document (it stays retryable); errors of
 # other steps concern single items and are only reported.
 ORDER_FAILING_STEPS = ("order_documents", "parse_document_dates", "upsert_orders")
-NOTICE_FAILING_STEPS = ("dispatch_notice_items", "link_dispatch_notices")
+NOTICE_FAILING_STEPS = ("dispatch_notice_items", "link_dispatch_notices", "match_dispatch_lines")
 
 
 def _failed_sources(issues: DataFrame, steps: tuple[str, ...]) -> DataFrame:

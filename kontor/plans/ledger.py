@@ -36,7 +36,7 @@ class LedgerRun:
     _cache: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        start_run("ledger")
+        start_run(self.spark, "ledger")
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -129,7 +129,7 @@ class LedgerRun:
             L.duplicate_issues(self.duplicates),
             L.rejected_group_issues(self.verdicts),
         ]
-        if not self.create_vendor_invoices:
+        if self.create_vendor_invoices:
             parts.append(L.receivables_not_created_issues(self.receivables))
         return union_issues(*parts)
 

@@ -122,7 +122,7 @@ def migrate_user_domain(spark: SparkSession, root: str, out: str | None = None,
     legacy, contacts = _users(spark, root)
     loaded = M.reload_tenant(conformed_users(legacy, contacts), contacts, client)
     filled = M.backfill_columns(legacy, loaded, CONTACT_KEY, ["c_bpartner_id", "createdby", "updatedby"],
-                                keep_unmatched=["createdby", "updatedby"])
+                                keep_unmatched=["createdby", "updatedby"], client=client)
     recoded = M.recode_from_source(legacy, filled, CONTACT_KEY, "contactlimitation", "notificationtype",
                                    M.CONTACT_LIMITATION_TO_NOTIFICATION, client)
     patched = M.patch_rows(recoded, login_user_rules())

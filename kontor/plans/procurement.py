@@ -39,7 +39,7 @@ class ProcurementRun:
     excluded: tuple = EXCLUDED_VENDORS
 
     def __post_init__(self) -> None:
-        start_run("procurement")
+        start_run(self.spark, "procurement")
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return keep_for_run("procurement", df)
@@ -77,7 +77,7 @@ class ProcurementRun:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return P.build_purchase_lines(self.assigned, self.routed, self.headers, self.exploded,
+        return P.build_purchase_lines(self.assigned, self.routed, self.headers,
                                       self.table("vendor_products"))
 
     def issues(self) -> DataFrame:
@@ -113,7 +113,7 @@ def explode_bom(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_vendors(spark: SparkSession, root: str) -> DataFrame:
     """One vendor per bought product or BOM leaf."""
-    return ProcurementRun(spark, root).assigned
+    return ProcurementRun(spark, root).assigned.drop("bom_line")
 
 
 def build_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -138,6 +138,7 @@ def create_purchase_orders(spark: SparkSession, root: str, out: str | None = Non
     rows per output table (written under `out` when given)."""
     run = ProcurementRun(spark, root)
     outputs = {"purchase_orders": run.headers, "purchase_lines": run.lines,
-               "productions": P.plan_production(run.routed, run.table("sales_orders")),
+               "productions": P.plan_production(run.routed.join(run.failed, "c_order_id", "left_anti"),
+                                                run.table("sales_orders")),
                "issues": run.issues()}
     return _write_or_count(outputs, out)

@@ -28,7 +28,7 @@ class SheetRun:
     prefix: str = "bestellungen/"
 
     def __post_init__(self) -> None:
-        start_run("sheets")
+        start_run(self.spark, "sheets")
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return keep_for_run("sheets", df)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI semantics (kept on, all incoming data goes
@@ -35,45 +37,44 @@ def build_session(master: str = "local[*]", app: str = "kontor",
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder the cluster names for checkpoints. A session that
+    names none, as on a single machine, gets a new temporary one."""
     configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        spark.sparkContext.setCheckpointDir(value)
+    value = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="kontor-checkpoints-")
+    spark.sparkContext.setCheckpointDir(value)
     return value
 
 
 def cut_lineage(df, spark: SparkSession | None = None):
     """Materialise df in the shared checkpoint folder so that a lost executor
-    replays from the checkpoint instead of the whole lineage.
-
-    Without a configured checkpoint folder the plan is returned unchanged.
-    """
-    spark = spark or df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    return df
+    replays from the checkpoint instead of the whole lineage."""
+    checkpoint_dir(spark or df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
-# Frames persisted by the latest run of each job, by job name.
-_RUN_FRAMES: dict[str, list] = {}
+# Frames persisted by the latest run of each job, by Spark application and job name.
+_RUN_FRAMES: dict[tuple[str, str], list] = {}
 
 
-def start_run(job: str) -> None:
+def start_run(spark: SparkSession, job: str) -> None:
     """Release the frames that the previous run of `job` persisted, so cached
     data does not pile up over many runs in one long-lived session (or one
     stream's micro-batches). A released frame still referenced elsewhere stays
-    valid: Spark recomputes it when it is next used."""
-    for df in _RUN_FRAMES.pop(job, []):
+    valid: Spark recomputes it when it is next used. Frames of a stopped
+    application are gone with it and only forgotten."""
+    application = spark.sparkContext.applicationId
+    for df in _RUN_FRAMES.pop((application, job), []):
         df.unpersist()
+    for stopped in [key for key in _RUN_FRAMES if key[0] != application]:
+        del _RUN_FRAMES[stopped]
 
 
 def keep_for_run(job: str, df):
     """Persist df as a frame of the current run of `job`; the next run of
     the job releases it."""
     kept = df.persist()
-    _RUN_FRAMES.setdefault(job, []).append(kept)
+    _RUN_FRAMES.setdefault((df.sparkSession.sparkContext.applicationId, job), []).append(kept)
     return kept
