@@ -22,6 +22,7 @@ CASES = {
     "propagate_inactive_contacts": (cleansing.propagate_inactive_contacts,
                                     cleansing.PROPAGATE_INACTIVE_CONTACTS_SQL),
     "purge_inactive_products": (cleansing.purge_inactive_products, cleansing.PURGE_INACTIVE_PRODUCTS_SQL),
+    "purge_aged_facts": (cleansing.purge_aged_facts, cleansing.PURGE_AGED_FACTS_SQL),
     "eligible_sales_orders": (procurement.eligible_sales_orders, procurement.ELIGIBLE_SALES_ORDERS_SQL),
     "select_period_invoices": (export.select_period_invoices, export.SELECT_PERIOD_INVOICES_SQL),
     "name_invoice_exports": (export.name_invoice_exports, export.NAME_INVOICE_EXPORTS_SQL),
