@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # Statuses always exported: completed and closed.
 EXPORT_STATUSES = ("CO", "CL")
@@ -109,7 +109,12 @@ def pick_archives(manifest: DataFrame, archives: DataFrame,
                     F.col("pick.binarydata").alias("data"), F.col("pick.updated").alias("updated"))
 
 
-def _is_pdf(entry) -> F.Column:
+def _name_with(name: str, addition: Column) -> Column:
+    """A file name with an addition before its extension; null adds nothing."""
+    return F.regexp_replace(F.col(name), F.lit(r"\.pdf$"), F.concat(F.coalesce(addition, F.lit("")), F.lit(".pdf")))
+
+
+def _is_pdf(entry) -> Column:
     """An attachment entry is a PDF when its name has the .pdf extension."""
     return F.lower(entry.getField("name")).endswith(".pdf")
 
@@ -117,10 +122,10 @@ def _is_pdf(entry) -> F.Column:
 def pick_attachment_pdfs(manifest: DataFrame, attachments: DataFrame,
                          table_id: int = INVOICE_TABLE_ID) -> DataFrame:
     """The PDF entries of the latest active attachment of each purchase
-    invoice. One row per invoice: the last PDF entry is the file's content
-    (each later entry overwrites the same file), with counts that report
-    missing attachments, several attachments, no entries, non-PDF entries and
-    several PDF entries."""
+    invoice, one row per PDF. The last PDF has the invoice's file name, earlier
+    ones add their position: ' (1)', ' (2)'. An invoice without a PDF has one
+    row without data. Counts and `status` report missing attachments, several
+    attachments, no entries, non-PDF entries and several PDF entries."""
     att = (attachments.filter((F.col("ad_table_id") == table_id) & (F.col("isactive") == "Y"))
            .groupBy(F.col("record_id").alias("c_invoice_id"))
            .agg(F.count(F.lit(1)).cast("int").alias("n_attachments"),
@@ -132,7 +137,8 @@ def pick_attachment_pdfs(manifest: DataFrame, attachments: DataFrame,
     j = (purchases.join(att, "c_invoice_id", "left")
          .withColumn("n_entries", F.size(entries))
          .withColumn("n_pdfs", F.size(pdfs))
-         .withColumn("last_pdf", F.try_element_at(pdfs, F.lit(-1))))
+         .select("*", F.posexplode_outer(pdfs).alias("pos", "pdf")))
+    place = F.when(F.col("pos") < F.col("n_pdfs") - 1, F.format_string(" (%d)", F.col("pos") + 1))
     n = F.coalesce(F.col("n_attachments"), F.lit(0))
     status = (F.when(n == 0, F.lit("no_attachment"))
               .when(F.col("n_entries") == 0, F.lit("no_entries"))
@@ -140,19 +146,18 @@ def pick_attachment_pdfs(manifest: DataFrame, attachments: DataFrame,
               .when(F.col("n_pdfs") > 1, F.lit("several_pdfs"))
               .when(n > 1, F.lit("several_attachments"))
               .otherwise(F.lit("ok")))
-    return j.select("c_invoice_id", "file_name", n.alias("n_attachments"),
+    return j.select("c_invoice_id", _name_with("file_name", place).alias("file_name"), n.alias("n_attachments"),
                     F.col("n_entries").cast("int"), F.col("n_pdfs").cast("int"),
                     (F.col("n_entries") - F.col("n_pdfs")).cast("int").alias("n_not_pdf"),
                     status.alias("status"), F.col("pick.ad_attachment_id").alias("ad_attachment_id"),
-                    F.col("last_pdf.data").alias("data"), F.col("pick.updated").alias("updated"))
+                    F.col("pdf.data").alias("data"), F.col("pick.updated").alias("updated"))
 
 
-def documents_to_write(picked: DataFrame) -> DataFrame:
-    """One document per file name: where invoices collide on a name, the
-    highest invoice id is written and the others are reported."""
-    have = picked.filter(F.col("data").isNotNull())
-    winners = have.groupBy("file_name").agg(F.max("c_invoice_id").alias("c_invoice_id"))
-    return have.join(winners, ["file_name", "c_invoice_id"], "left_semi")
+def distinct_names(manifest: DataFrame) -> DataFrame:
+    """A manifest in which invoices that share a file name add their id to it,
+    so that each gets a file of its own."""
+    own = F.when(F.col("same_name") > 1, F.format_string(" (id %d)", F.col("c_invoice_id")))
+    return manifest.withColumn("file_name", _name_with("file_name", own))
 
 
 def _write_partition(directory: str):
@@ -177,25 +182,21 @@ def _write_partition(directory: str):
 
 
 def write_documents(documents: DataFrame, directory: str) -> DataFrame:
-    """Write one file per document row into `directory` (a folder every
+    """Write one file per row that has data into `directory` (a folder every
     executor sees), stamped with the record's update time. Returns the
     written files (invoice, file name, bytes); the work runs when the result
     is evaluated."""
-    return (documents.select("c_invoice_id", "file_name", "data", "updated")
+    return (documents.filter(F.col("data").isNotNull()).select("c_invoice_id", "file_name", "data", "updated")
             .mapInPandas(_write_partition(directory), "c_invoice_id bigint, file_name string, bytes bigint"))
 
 
 def export_report(manifest: DataFrame, picked: DataFrame, written: DataFrame) -> DataFrame:
-    """Every manifest invoice against the file written for it: 'written',
-    'name_taken' (another invoice got the name) or the reason no document
-    was found."""
-    j = (manifest.select("c_invoice_id", "issotrx", "file_name", "same_name")
-         .join(picked.select("c_invoice_id", "status"), "c_invoice_id", "left")
-         .join(written.select("c_invoice_id", "bytes"), "c_invoice_id", "left"))
-    outcome = (F.when(F.col("bytes").isNotNull(), F.lit("written"))
-               .when(F.col("status").isin("no_archive", "no_attachment", "no_entries", "not_pdf"),
-                     F.col("status"))
-               .otherwise(F.lit("name_taken")))
-    return j.select("c_invoice_id", "issotrx", "file_name", "same_name",
-                    F.coalesce(F.col("status"), F.lit("no_document")).alias("pick_status"),
-                    outcome.alias("outcome"), "bytes")
+    """Every manifest invoice against the files written for it: how many, their
+    bytes, and 'written' or the reason no document was found."""
+    files = written.groupBy("c_invoice_id").agg(F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"))
+    status = picked.groupBy("c_invoice_id").agg(F.max("status").alias("pick_status"))
+    return (manifest.select("c_invoice_id", "issotrx", "file_name", "same_name")
+            .join(status, "c_invoice_id", "left").join(files, "c_invoice_id", "left")
+            .select("c_invoice_id", "issotrx", "file_name", "same_name", "pick_status",
+                    F.when(F.col("files") > 0, F.lit("written")).otherwise(F.col("pick_status")).alias("outcome"),
+                    F.coalesce("files", F.lit(0)).alias("files"), "bytes"))

@@ -106,8 +106,8 @@ def archived_sales_invoices(spark: SparkSession, root: str, archives: DataFrame,
 
 def purchase_invoice_pdfs(spark: SparkSession, root: str, attachments: DataFrame,
                           start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
-    """Each purchase invoice of the export with the PDF of its latest
-    attachment, or why there is none."""
+    """Each purchase invoice of the export with the PDFs of its latest
+    attachment, one row per PDF, or why there is none."""
     manifest = export_manifest(spark, root, attachments, start, end)
     return E.pick_attachment_pdfs(manifest, attachments).select(
         "c_invoice_id", "file_name", "n_attachments", "n_entries", "n_pdfs", "n_not_pdf", "status",
@@ -117,16 +117,16 @@ def purchase_invoice_pdfs(spark: SparkSession, root: str, attachments: DataFrame
 def export_invoice_documents(spark: SparkSession, root: str, archives: DataFrame,
                              attachments: DataFrame, out: str, start: dt.date = PERIOD_START,
                              end: dt.date = PERIOD_END) -> DataFrame:
-    """Whole job: write one PDF per exported invoice into `out` (sales from
+    """Whole job: write the PDFs of exported invoices into `out` (sales from
     their archive, purchases from their attachment), stamped with the
     record's update time, and report every invoice against the files. The
     report (one row per invoice) is materialised once, so the files are
     written once."""
-    manifest = export_manifest(spark, root, attachments, start, end).persist()
+    manifest = E.distinct_names(export_manifest(spark, root, attachments, start, end)).persist()
     picked = (E.pick_archives(manifest, archives).select("c_invoice_id", "file_name", "status", "data", "updated")
               .unionByName(E.pick_attachment_pdfs(manifest, attachments)
                            .select("c_invoice_id", "file_name", "status", "data", "updated")))
-    written = E.write_documents(E.documents_to_write(picked), out)
+    written = E.write_documents(picked, out)
     report = E.export_report(manifest, picked.drop("data"), written).persist()
     report.count()
     manifest.unpersist()
@@ -136,7 +136,7 @@ def export_invoice_documents(spark: SparkSession, root: str, archives: DataFrame
 def export_issues(spark: SparkSession, report: DataFrame, start: dt.date = PERIOD_START,
                   end: dt.date = PERIOD_END) -> DataFrame:
     """Warnings of an export run: reversed period, missing or ambiguous
-    documents, names taken by another invoice."""
+    documents."""
     return union_issues(
         period_warnings(spark, start, end),
         make_issues(report.filter(F.col("outcome") != "written"), "export_invoice_documents",

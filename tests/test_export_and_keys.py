@@ -28,6 +28,9 @@ def test_file_names_and_collisions(spark):
     got = {r["c_invoice_id"]: (r["file_name"], r["same_name"]) for r in E.name_exports(sel).collect()}
     assert got == {5: ("Gutschrift_77_5_storniert.pdf", 1), 6: ("Rechnung_2017_1.pdf", 2),
                    7: ("Rechnung_2017_1.pdf", 2), 10: ("Eingangsrechnung__10.pdf", 1)}
+    own = {r["c_invoice_id"]: r["file_name"] for r in E.distinct_names(E.name_exports(sel)).collect()}
+    assert own == {5: "Gutschrift_77_5_storniert.pdf", 6: "Rechnung_2017_1 (id 6).pdf",
+                   7: "Rechnung_2017_1 (id 7).pdf", 10: "Eingangsrechnung__10.pdf"}
 
 
 def test_late_attachments_and_pdf_pick(spark, scratch_dir):
@@ -48,12 +51,19 @@ def test_late_attachments_and_pdf_pick(spark, scratch_dir):
     assert {(r["c_invoice_id"], r["late"]) for r in with_late.collect()} == {
         (1, False), (4, False), (5, False), (2, True)}
     picked = E.pick_attachment_pdfs(E.name_exports(with_late), atts)
-    status = {r["c_invoice_id"]: (r["status"], r["data"]) for r in picked.collect()}
-    assert status[1] == ("several_pdfs", bytearray(b"%PDF-2"))
+    rows = picked.collect()
+    assert {r["file_name"]: bytes(r["data"]) for r in rows if r["c_invoice_id"] == 1} == {
+        "Eingangsrechnung_1_1 (1).pdf": b"%PDF-1", "Eingangsrechnung_1_1.pdf": b"%PDF-2"}
+    status = {r["c_invoice_id"]: (r["status"], r["data"]) for r in rows}
+    assert status[1][0] == "several_pdfs"
     assert status[2] == ("ok", bytearray(b"%PDF-1"))
     assert status[4][0] == "not_pdf" and status[5][0] == "no_attachment"
-    written = E.write_documents(E.documents_to_write(picked), scratch_dir).collect()
-    assert sorted(r["file_name"] for r in written) == ["Eingangsrechnung_1_1.pdf", "Eingangsrechnung_2_2.pdf"]
+    written = E.write_documents(picked, scratch_dir).collect()
+    assert sorted(r["file_name"] for r in written) == [
+        "Eingangsrechnung_1_1 (1).pdf", "Eingangsrechnung_1_1.pdf", "Eingangsrechnung_2_2.pdf"]
+    report = {r["c_invoice_id"]: (r["outcome"], r["files"])
+              for r in E.export_report(E.name_exports(with_late), picked, E.write_documents(picked, scratch_dir)).collect()}
+    assert report == {1: ("written", 2), 2: ("written", 1), 4: ("not_pdf", 0), 5: ("no_attachment", 0)}
     path = os.path.join(scratch_dir, "Eingangsrechnung_2_2.pdf")
     assert open(path, "rb").read() == b"%PDF-1"
     assert dt.datetime.fromtimestamp(os.path.getmtime(path), dt.timezone.utc) == dt.datetime(
