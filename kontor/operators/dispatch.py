@@ -51,6 +51,12 @@ def match_lines(items: DataFrame, links: DataFrame, order_lines: DataFrame,
                     "c_order_id", "notice_date_raw", "supplier_pid", "quantity", "unit")
 
 
+def completed_orders(links: DataFrame) -> DataFrame:
+    """The orders that notices name, which a dispatch completes: one row per order."""
+    return (links.filter(F.col("verdict") == "ok").groupBy("c_order_id")
+            .agg(F.count(F.lit(1)).alias("notices")).withColumn("docstatus", F.lit("CO")))
+
+
 def build_shipments(matches: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One shipment per linked notice without unknown lines, on the notice
     date; completed only when every notice item is exact. Returns (headers,

@@ -76,12 +76,19 @@ def partner_references(spark: SparkSession, root: str):
             ("partners", _t(spark, root, "partners"), ["billto_bpartner_id"])]
 
 
-def sweep_unreferenced_partners(spark: SparkSession, root: str) -> DataFrame:
+def sweep_unreferenced_partners(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Partners active exactly when invoices use them; unused ones deleted
-    unless something else references them."""
-    return C.sweep_unreferenced(_t(spark, root, "partners"), "c_bpartner_id",
-                                _t(spark, root, "invoices"), "c_bpartner_id",
-                                partner_references(spark, root))
+    unless something else references them. With `out`, the new partners table
+    is written with the rows tried, deleted and blocked."""
+    partners = _t(spark, root, "partners")
+    verdicts = C.sweep_unreferenced(partners, "c_bpartner_id", _t(spark, root, "invoices"), "c_bpartner_id",
+                                    partner_references(spark, root))
+    if out is not None:
+        left = verdicts.filter(F.col("verdict") != "deleted").select("c_bpartner_id", "isactive").distinct()
+        swept = partners.drop("isactive").join(left, "c_bpartner_id").select(partners.columns)
+        tried = verdicts.filter(F.col("verdict") != "kept")
+        write_snapshot({"partners": swept, "purge_report": C.purge_counts(tried, "partners")}, out)
+    return verdicts
 
 
 def propagate_inactive_contacts(spark: SparkSession, root: str) -> DataFrame:
@@ -94,22 +101,37 @@ def propagate_inactive_contacts(spark: SparkSession, root: str) -> DataFrame:
 def purge_old_orders(spark: SparkSession, root: str, out: str | None = None,
                      cutoff: dt.datetime = RETENTION_CUTOFF,
                      warehouse: int = RETENTION_WAREHOUSE) -> DataFrame:
-    """Retention purge of old or given-warehouse sales orders and their lines."""
+    """Retention purge of old or given-warehouse sales orders and their lines.
+    With `out`, the new tables are written with the rows tried, deleted and
+    blocked of each."""
     selected = (F.col("updated") < F.lit(cutoff)) | (F.col("m_warehouse_id") == F.lit(warehouse))
     verdicts, headers, lines = C.purge_by_retention(
         _t(spark, root, "sales_orders"), _t(spark, root, "order_lines"),
         _t(spark, root, "invoices"), "c_order_id", F.coalesce(selected, F.lit(False)))
     if out is not None:
-        write_snapshot({"sales_orders": headers, "order_lines": lines}, out)
+        n_lines = F.coalesce(F.sum("lines_deleted"), F.lit(0))
+        report = C.purge_counts(verdicts.replace("kept", "blocked", "verdict"), "sales_orders").unionByName(
+            verdicts.agg(n_lines.alias("tried"), n_lines.alias("deleted"), F.lit(0).cast("bigint").alias("blocked"))
+            .withColumn("table_name", F.lit("order_lines")))
+        write_snapshot({"sales_orders": headers, "order_lines": lines, "purge_report": report}, out)
     return verdicts
 
 
 def purge_product_dependents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Vendor rows and BOMs of inactive products, then the products, purged."""
+    """Vendor rows and BOMs of inactive products, then the products, purged.
+    With `out`, the new tables are written, and in `dangling` the keys of
+    deleted products that they or the order lines still hold (none is right)."""
     report, tables = C.purge_dependents(_t(spark, root, "products"), _t(spark, root, "vendor_products"),
                                         _t(spark, root, "bom_lines"), _t(spark, root, "order_lines"))
     if out is not None:
-        write_snapshot(tables, out)
+        products = _t(spark, root, "products")
+        deleted = products.join(tables["products"], "m_product_id", "left_anti").select("m_product_id").distinct()
+        holders = [("order_lines", _t(spark, root, "order_lines"), ["m_product_id"]),
+                   ("vendor_products", tables["vendor_products"], ["m_product_id"]),
+                   ("bom_lines", tables["bom_lines"], ["parent_id", "component_id"])]
+        dangling = C.first_blocker("m_product_id", holders).join(deleted, "m_product_id")
+        write_snapshot({**tables, "purge_report": report,
+                        "dangling": dangling.withColumnRenamed("blocked_by", "held_by")}, out)
     return report
 
 

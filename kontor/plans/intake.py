@@ -419,13 +419,15 @@ def order_inbox_handler(root: str, client: int = MAIN_CLIENT):
 
 def notice_inbox_handler(root: str, client: int = MAIN_CLIENT):
     """Dispatch handling for one micro-batch of notices: version 1.0 notices
-    upgraded, every notice linked, matched and shipped; notices that name no
+    upgraded, every notice linked, its order completed, its items matched and
+    shipped; notices that name no
     valid order stay retryable."""
     def handle(spark: SparkSession, docs: DataFrame, prior) -> tuple[dict[str, DataFrame], DataFrame]:
         run = IntakeRun(spark, root, client, files=docs)
         shipments, shipment_lines = run.shipments
         outputs = {"upgraded_notices": X.upgrade_notices(docs), "shipments": shipments,
                    "shipment_lines": shipment_lines,
+                   "completed_orders": D.completed_orders(run.links),
                    "line_matches": run.line_matches.select("path", "item_pos", "line", "c_orderline_id",
                                                            "verdict"),
                    "issues": run.notice_issues()}
@@ -435,7 +437,7 @@ def notice_inbox_handler(root: str, client: int = MAIN_CLIENT):
 
 
 ORDER_INBOX_TABLES = ["orders", "order_lines", "issues"]
-NOTICE_INBOX_TABLES = ["upgraded_notices", "shipments", "shipment_lines", "line_matches", "issues"]
+NOTICE_INBOX_TABLES = ["upgraded_notices", "completed_orders", "shipments", "shipment_lines", "line_matches", "issues"]
 
 
 def ingest_order_inbox(spark: SparkSession, root: str, out: str | None = None,

@@ -12,7 +12,8 @@ commits everything under `out`:
   path and content were processed before is skipped, so a redelivered file
   changes nothing;
 * failed documents go to `quarantine` and are handed to the handler again
-  with the next batch, until they go through.
+  with the next batch, or by the next run if nothing new has landed, until
+  they go through.
 
 State therefore lives in the output tables; the stream's checkpoint only
 remembers which landings were read. Later batches read the state of earlier
@@ -30,6 +31,9 @@ from pyspark.sql.utils import AnalysisException
 
 INBOX_SCHEMA = "path string, modified timestamp, content string"
 STATE_TABLES = ("processed", "quarantine")
+# Batch ids of the output tables leave this much room after each of the stream's
+# batches for runs that only retry.
+RETRY_ROOM = 1 << 20
 
 # handler(spark, documents, prior) -> (outputs by table name, failed documents),
 # where prior(table) gives that output table's rows of earlier batches (or None).
@@ -110,12 +114,28 @@ class InboxJob:
         bad = docs.join(failed_keys, "path", "left_semi")
         _write(ok.select("path", "digest", "modified"), self.out, "processed", batch_id)
         _write(bad.select("path", "digest", "modified", "content"), self.out, "quarantine", batch_id)
+        _write(self.spark.range(1), self.out, "finished", batch_id)
         docs.unpersist()
         for df in outputs.values():
             df.unpersist()
 
+    def run_stream_batch(self, batch: DataFrame, stream_id: int) -> None:
+        self.run_batch(batch, stream_id * RETRY_ROOM)
+
+    def last_batch(self) -> int | None:
+        """Id of the latest finished batch; each one ends with a row in `finished`."""
+        done = _earlier(self.spark, self.out, "finished", 1 << 62)
+        return None if done is None else done.agg(F.max("batch_id")).first()[0]
+
+    def retry_failures(self) -> None:
+        """Hand documents that failed and never went through to the handler again."""
+        batch_id = self.last_batch() + 1
+        nothing_new = self.spark.createDataFrame([], INBOX_SCHEMA)
+        if not self.pending(nothing_new, batch_id).isEmpty():
+            self.run_batch(nothing_new, batch_id)
+
     def start(self, source: DataFrame, checkpoint: str, available_now: bool = True):
-        writer = (source.writeStream.foreachBatch(self.run_batch)
+        writer = (source.writeStream.foreachBatch(self.run_stream_batch)
                   .option("checkpointLocation", checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
@@ -148,11 +168,15 @@ def drain_inbox(spark: SparkSession, location: str, prefix: str, out: str, handl
                 tables: list[str], max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain everything that has landed in the inbox (available-now trigger)
     and report rows per output table. Running it again with the same `out`
-    continues from its checkpoint: nothing already processed is redone."""
+    continues from its checkpoint: nothing already processed is redone, and
+    failed documents are tried again even if nothing new has landed."""
     job = InboxJob(spark, out, handler)
+    before = job.last_batch()
     query = job.start(inbox_stream(spark, location, prefix, max_files_per_trigger),
                       os.path.join(out, "_checkpoint"))
     query.awaitTermination()
+    if before is not None and job.last_batch() == before:
+        job.retry_failures()
     return job.report([*tables, *STATE_TABLES])
 
 

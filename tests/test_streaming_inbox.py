@@ -34,12 +34,13 @@ def test_restart_redelivery_and_retry(spark, scratch_dir):
     assert first == {"sizes": 2, "processed": 1, "quarantine": 1}
 
     again = _counts(drain_inbox(spark, inbox, "in/", out, _handler, ["sizes"]))
-    assert again == first
+    # nothing new: only the failed b is tried again
+    assert again == {"sizes": 3, "processed": 1, "quarantine": 1}
 
     # a redelivers unchanged, c is new; the quarantined b is retried and fails again
     _land(spark, inbox, [("in/a.xml", t, "<a/>"), ("in/c.xml", t, "<c/>")])
     second = _counts(drain_inbox(spark, inbox, "in/", out, _handler, ["sizes"]))
-    assert second == {"sizes": 4, "processed": 2, "quarantine": 1}
+    assert second == {"sizes": 5, "processed": 2, "quarantine": 1}
 
     # a corrected b arrives later and goes through; it supersedes the broken version
     _land(spark, inbox, [("in/b.xml", t + dt.timedelta(days=1), "<b/>")])
@@ -47,3 +48,20 @@ def test_restart_redelivery_and_retry(spark, scratch_dir):
     assert third["processed"] == 3 and third["quarantine"] == 0
     processed = spark.read.parquet(os.path.join(out, "processed"))
     assert processed.groupBy("path", "digest").count().filter("count > 1").count() == 0
+
+
+def test_a_failure_is_retried_without_new_files(spark, scratch_dir):
+    inbox, out = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out")
+    repaired = []
+
+    def handler(spark, docs, prior):
+        ok = docs.filter(F.lit(bool(repaired)) | (F.col("path") == "in/a.xml"))
+        return {"shipped": ok.select("path")}, docs.join(ok, "path", "left_anti").select("path")
+
+    _land(spark, inbox, [(f"in/{k}.xml", dt.datetime(2017, 1, 1), "<a/>") for k in "ab"])
+    assert _counts(drain_inbox(spark, inbox, "in/", out, handler, ["shipped"])) == {
+        "shipped": 1, "processed": 1, "quarantine": 1}
+    repaired.append(True)
+    for _ in range(2):  # the second run finds nothing left to do
+        assert _counts(drain_inbox(spark, inbox, "in/", out, handler, ["shipped"])) == {
+            "shipped": 2, "processed": 2, "quarantine": 0}
