@@ -31,6 +31,8 @@ PURCHASE_PREFIX = "Eingangsrechnung_"
 # Application dictionary id of the invoice table, the key archives and
 # attachments use for the table they belong to.
 INVOICE_TABLE_ID = 318
+# Pick statuses of invoices that have a document.
+FOUND = ("ok", "several_archives", "several_attachments", "several_pdfs")
 
 
 def ordered_period(start: dt.date, end: dt.date) -> tuple[dt.date, dt.date, bool]:
@@ -198,5 +200,7 @@ def export_report(manifest: DataFrame, picked: DataFrame, written: DataFrame) ->
     return (manifest.select("c_invoice_id", "issotrx", "file_name", "same_name")
             .join(status, "c_invoice_id", "left").join(files, "c_invoice_id", "left")
             .select("c_invoice_id", "issotrx", "file_name", "same_name", "pick_status",
-                    F.when(F.col("files") > 0, F.lit("written")).otherwise(F.col("pick_status")).alias("outcome"),
+                    F.when(F.col("files") > 0, F.lit("written"))
+                    .when(F.col("pick_status").isin(*FOUND), F.lit("no_data"))
+                    .otherwise(F.col("pick_status")).alias("outcome"),
                     F.coalesce("files", F.lit(0)).alias("files"), "bytes"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from kontor.operators import export as E
 from kontor.operators.issues import make_issues, union_issues
 from kontor.sources.tables import read_table
+from kontor.streaming.inbox import fresh_output
 
 PERIOD_START = dt.date(2017, 1, 1)
 PERIOD_END = dt.date(2017, 3, 31)
@@ -73,60 +74,60 @@ def name_invoice_exports(spark: SparkSession, root: str, start: dt.date = PERIOD
                                            F.col("same_name").cast("bigint"))
 
 
-def export_manifest(spark: SparkSession, root: str, attachments: DataFrame,
+def export_manifest(spark: SparkSession, root: str,
                     start: dt.date = PERIOD_START, end: dt.date = PERIOD_END,
                     extra_status: str = EXTRA_STATUS) -> DataFrame:
     """Manifest of the export: both sides of the period, plus purchase
     invoices dated earlier whose attachment was updated in the period."""
     inv = _invoices(spark, root)
     selected = E.select_invoices(inv, start, end, None, extra_status)
-    with_late = E.add_late_attachments(selected, inv, attachments, start, end, extra_status)
+    with_late = E.add_late_attachments(selected, inv, read_table(spark, root, "attachments"), start, end, extra_status)
     return E.name_exports(with_late)
 
 
-def late_attachment_invoices(spark: SparkSession, root: str, attachments: DataFrame,
+def late_attachment_invoices(spark: SparkSession, root: str,
                              start: dt.date = PERIOD_START, end: dt.date = PERIOD_END,
                              extra_status: str = EXTRA_STATUS) -> DataFrame:
     """Purchase invoices of the period plus those dated before it whose
     attachment was updated within it (`late`)."""
     inv = _invoices(spark, root)
     selected = E.select_invoices(inv, start, end, False, extra_status)
-    return E.add_late_attachments(selected, inv, attachments, start, end, extra_status).select(
+    return E.add_late_attachments(selected, inv, read_table(spark, root, "attachments"), start, end, extra_status).select(
         "c_invoice_id", "documentno", "dateinvoiced", "docstatus", "late")
 
 
-def archived_sales_invoices(spark: SparkSession, root: str, archives: DataFrame,
+def archived_sales_invoices(spark: SparkSession, root: str,
                             start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
     """Each sales invoice of the period with its archived document, or why none."""
     manifest = E.name_exports(E.select_invoices(_invoices(spark, root), start, end, True, EXTRA_STATUS))
-    return E.pick_archives(manifest, archives).select(
+    return E.pick_archives(manifest, read_table(spark, root, "archives")).select(
         "c_invoice_id", "file_name", "n_archives", "status", "ad_archive_id",
         F.length("data").alias("bytes"), "updated")
 
 
-def purchase_invoice_pdfs(spark: SparkSession, root: str, attachments: DataFrame,
+def purchase_invoice_pdfs(spark: SparkSession, root: str,
                           start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
     """Each purchase invoice of the export with the PDFs of its latest
     attachment, one row per PDF, or why there is none."""
-    manifest = export_manifest(spark, root, attachments, start, end)
-    return E.pick_attachment_pdfs(manifest, attachments).select(
+    manifest = export_manifest(spark, root, start, end)
+    return E.pick_attachment_pdfs(manifest, read_table(spark, root, "attachments")).select(
         "c_invoice_id", "file_name", "n_attachments", "n_entries", "n_pdfs", "n_not_pdf", "status",
         "ad_attachment_id", F.length("data").alias("bytes"), "updated")
 
 
-def export_invoice_documents(spark: SparkSession, root: str, archives: DataFrame,
-                             attachments: DataFrame, out: str, start: dt.date = PERIOD_START,
+def export_invoice_documents(spark: SparkSession, root: str, out: str | None = None, start: dt.date = PERIOD_START,
                              end: dt.date = PERIOD_END) -> DataFrame:
-    """Whole job: write the PDFs of exported invoices into `out` (sales from
+    """Whole job: write the PDFs of exported invoices into `out` (a new
+    folder beside the session's checkpoints when not given; sales from
     their archive, purchases from their attachment), stamped with the
     record's update time, and report every invoice against the files. The
     report (one row per invoice) is materialised once, so the files are
     written once."""
-    manifest = E.distinct_names(export_manifest(spark, root, attachments, start, end)).persist()
-    picked = (E.pick_archives(manifest, archives).select("c_invoice_id", "file_name", "status", "data", "updated")
-              .unionByName(E.pick_attachment_pdfs(manifest, attachments)
+    manifest = E.distinct_names(export_manifest(spark, root, start, end)).persist()
+    picked = (E.pick_archives(manifest, read_table(spark, root, "archives")).select("c_invoice_id", "file_name", "status", "data", "updated")
+              .unionByName(E.pick_attachment_pdfs(manifest, read_table(spark, root, "attachments"))
                            .select("c_invoice_id", "file_name", "status", "data", "updated")))
-    written = E.write_documents(picked, out)
+    written = E.write_documents(picked, out or fresh_output(spark, "invoice-export"))
     report = E.export_report(manifest, picked.drop("data"), written).persist()
     report.count()
     manifest.unpersist()
