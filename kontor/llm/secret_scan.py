@@ -6,6 +6,7 @@ shuffle and no Python. Positions count code points, the end is exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -20,9 +21,13 @@ FORMS = [
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,200}"
 #: Width of the sliding window, in characters.
 WINDOW = 20
-#: Character classes in the order they are tried: (name, pattern of the whole
-#: candidate, entropy in bits per character that one window must reach).
+#: Character classes in the order they are tried: (name, pattern of a window, entropy
+#: in bits per character that it must reach). Of random windows, one or two in a hundred
+#: stay below. Without capitals or without small letters, a window with a separator is
+#: more likely a path or a name than a key.
 CLASSES = [("hexadecimal", r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 2.9),
+           ("small letters and digits", r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", 3.4),
+           ("capitals and digits", r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", 3.4),
            ("base64", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+$", 3.7)]
 #: Strings that look random and are harmless: UUIDs, and anything that says it is a sample.
 ALLOWED = [r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)example|sample|placeholder|dummy|xxxx"]
@@ -50,8 +55,9 @@ def _located(text: Column, pattern: str, found: Column, kept: Column, kind: str,
         F.array().cast(SPAN))
 
 
-def window_entropy(candidate: Column) -> Column:
-    """Highest Shannon entropy, in bits per character, of any WINDOW characters in a row.
+def window_entropy(candidate: Column, counts: Callable[[Column, Column], Column] | None = None) -> Column:
+    """Highest Shannon entropy, in bits per character, of any WINDOW characters in a row,
+    or of those for which counts(window, entropy) holds; 0 if there are none.
 
     The sum of n log2 n over the window's character counts n is carried along:
     a character that leaves or enters changes only its own term."""
@@ -69,7 +75,10 @@ def window_entropy(candidate: Column) -> Column:
         out = F.when(full, term(count(before, leaving)) - term(count(before, leaving) - 1)).otherwise(0.0)
         total = state["total"] - out + term(count(rest, entering) + 1) - term(count(rest, entering))
         entropy = F.log2(F.lit(float(WINDOW))) - total / WINDOW
-        return F.struct(total.alias("total"), F.when(i >= WINDOW, F.greatest(state["most"], entropy))
+        whole = i >= WINDOW
+        if counts:
+            whole = whole & counts(F.concat(rest, entering), entropy)
+        return F.struct(total.alias("total"), F.when(whole, F.greatest(state["most"], entropy))
                         .otherwise(state["most"]).alias("most"))
 
     return F.aggregate(F.sequence(F.lit(1), F.length(candidate)),
@@ -77,11 +86,15 @@ def window_entropy(candidate: Column) -> Column:
 
 
 def _random(candidate: Column) -> Column:
-    """Whether a candidate is as random as its character class demands and not allowed."""
-    least = reduce(lambda rest, c: F.when(candidate.rlike(c[1]), F.lit(c[2])).otherwise(rest), reversed(CLASSES),
-                   F.lit(None).cast("double"))
+    """Whether a window of a candidate is as random as its character class demands, and the candidate not allowed."""
+    def counts(window: Column, entropy: Column) -> Column:
+        least = reduce(lambda rest, c: F.when(window.rlike(c[1]), F.lit(c[2])).otherwise(rest), reversed(CLASSES),
+                       F.lit(None).cast("double"))
+        return (entropy >= min(c[2] for c in CLASSES)) & F.coalesce(entropy >= least, F.lit(False))
+
     harmless = reduce(lambda a, b: a | b, [candidate.rlike(p) for p in ALLOWED])
-    return F.when(least.isNull() | harmless, F.lit(False)).otherwise(window_entropy(candidate) >= least)
+    # Every class has digits, so a candidate without any needs no measuring.
+    return F.when(harmless | ~candidate.rlike("[0-9]"), F.lit(False)).otherwise(window_entropy(candidate, counts) > 0)
 
 
 def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
