@@ -17,10 +17,14 @@ FORMS = [
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
-#: Strings whose entropy is measured. Longer runs are judged in pieces of 200.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,200}"
+#: Strings whose entropy is measured.
+CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Width of the sliding window, in characters.
 WINDOW = 20
+#: Pieces in which a candidate is measured, since Spark counts characters from the start of
+#: a string. The next piece starts so much earlier that every window lies whole in one.
+PIECE = 200
+PIECES = rf"(?=(.{{{WINDOW},{PIECE}}})).{{1,{PIECE - WINDOW + 1}}}"
 #: Character classes in the order they are tried: (name, pattern of a window, entropy
 #: in bits per character that it must reach). Of random windows, one or two in a hundred
 #: stay below. Without capitals or without small letters, a window with a separator is
@@ -86,15 +90,18 @@ def window_entropy(candidate: Column, counts: Callable[[Column, Column], Column]
 
 
 def _random(candidate: Column) -> Column:
-    """Whether a window of a candidate is as random as its character class demands, and the candidate not allowed."""
+    """Whether a window of a candidate is as random as its character class demands, in a piece that is not allowed."""
     def counts(window: Column, entropy: Column) -> Column:
         least = reduce(lambda rest, c: F.when(window.rlike(c[1]), F.lit(c[2])).otherwise(rest), reversed(CLASSES),
                        F.lit(None).cast("double"))
         return (entropy >= min(c[2] for c in CLASSES)) & F.coalesce(entropy >= least, F.lit(False))
 
-    harmless = reduce(lambda a, b: a | b, [candidate.rlike(p) for p in ALLOWED])
-    # Every class has digits, so a candidate without any needs no measuring.
-    return F.when(harmless | ~candidate.rlike("[0-9]"), F.lit(False)).otherwise(window_entropy(candidate, counts) > 0)
+    def random(piece: Column) -> Column:
+        harmless = reduce(lambda a, b: a | b, [piece.rlike(p) for p in ALLOWED])
+        # Every class has digits, so a piece without any needs no measuring.
+        return F.when(harmless | ~piece.rlike("[0-9]"), F.lit(False)).otherwise(window_entropy(piece, counts) > 0)
+
+    return F.exists(F.regexp_extract_all(candidate, F.lit(PIECES), 1), random)
 
 
 def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
