@@ -23,10 +23,17 @@ from kontor.llm.tables import stored
 #: Symbols that are hashed at once; longer documents are taken in pieces that overlap by a window.
 CHUNK = 1 << 20
 #: Spans of one anchor that are compared in one group. Anchors with more have their
-#: windows dealt over several groups by content.
+#: windows dealt over several groups by content, once for all copies that a task held together.
 GROUP_SPANS = 5_000
 #: Spans that a task holds before it looks for repeats among them.
 HELD_SPANS = 400_000
+#: Different spans of one anchor, of those held, that meet the other tasks' spans; two at least.
+#: They show that the anchor has several contents, so the others need no meeting to be compared.
+PEERS = 16
+#: Symbols of frequent anchors' spans that a task holds before it looks for repeated windows among them.
+HELD_SYMBOLS = CHUNK
+#: What is known of a span: nothing yet, that it is a repeat, or that its windows must be compared.
+OPEN, REPEAT, COMPARE = 0, 1, 2
 BASE = 0x9E3779B97F4A7C15 | 1
 
 #: (first symbol of each document, symbols) of a list of texts.
@@ -171,8 +178,8 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, length: int, gram: int, wi
     """
     plain = plain or (lambda text: symbols([text])[1])
     texts = docs.filter("doc_id is not null and text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
-    names = ["group", "content", "doc_id", "start", "stop", "known"]
-    kind = "group long, content long, doc_id long, start long, stop long, known boolean"
+    names = ["group", "content", "doc_id", "start", "stop", "state"]
+    kind = "group long, content long, doc_id long, start long, stop long, state byte"
 
     def later(same: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
         """For rows sorted by content, document and start: which have an earlier equal."""
@@ -183,6 +190,13 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, length: int, gram: int, wi
     def rows(*columns: np.ndarray, names: list[str]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
+    def states(n: int, state: int) -> np.ndarray:
+        return np.full(n, state, "i1")
+
+    def spread(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Groups for rows that need not meet others."""
+        return mixed(doc.view("u8") + start.view("u8")).view("i8")
+
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
 
@@ -192,13 +206,18 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, length: int, gram: int, wi
             group, content, doc, start, stop = (c[order] for c in (group, content, doc, start, stop))
             same = np.append(False, (group[1:] == group[:-1]) & (content[1:] == content[:-1]))
             known = later(same, doc, start) if len(doc) else same
-            open_ = np.flatnonzero(~known)
+            head = np.append(True, group[1:] != group[:-1])[:len(group)]
+            number = np.cumsum(~same)
+            peer = number - np.maximum.accumulate(np.where(head, number, 0))  # place of the content among its anchor's
+            crowd = np.flatnonzero(~known & (peer >= PEERS))
+            away = spread(doc[crowd], start[crowd])
+            yield rows(away, group[crowd], doc[crowd], start[crowd], stop[crowd], states(len(crowd), COMPARE), names=names)
+            open_ = np.flatnonzero(~known & (peer < PEERS))
             open_ = open_[np.argsort(order[open_])]  # in the order of the documents, which packs better
-            yield rows(group[open_], content[open_], doc[open_], start[open_], stop[open_],
-                       np.zeros(len(open_), bool), names=names)
+            yield rows(group[open_], content[open_], doc[open_], start[open_], stop[open_], states(len(open_), OPEN), names=names)
             doc, start, stop = merged(doc[known], start[known], stop[known])
-            spread = mixed(doc.view("u8") + start.view("u8")).view("i8")
-            yield rows(spread, spread, doc, start, stop, np.ones(len(doc), bool), names=names)
+            away = spread(doc, start)
+            yield rows(away, away, doc, start, stop, states(len(doc), REPEAT), names=names)
 
         for codes, first, ids, place in documents_in_pieces(batches, symbols, length):
             start, stop, anchor, content = spans(codes, first, length, gram)
@@ -215,64 +234,108 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, length: int, gram: int, wi
         """Settle whole spans; keep for comparison those whose anchor has other contents too."""
         for part in whole_groups(batches):
             order = np.lexsort((part["start"], part["doc_id"], part["content"], part["group"]))
-            group, content, doc, start, stop, known = (part[n][order] for n in names)
+            group, content, doc, start, stop, state = (part[n][order] for n in names)
+            crowd = state == COMPARE  # these carry their anchor in place of the content
+            yield rows(content[crowd], content[crowd], doc[crowd], start[crowd], stop[crowd], state[crowd], names=names)
+            group, content, doc, start, stop, state = (c[~crowd] for c in (group, content, doc, start, stop, state))
+            if not len(group):
+                continue
             same = np.append(False, (group[1:] == group[:-1]) & (content[1:] == content[:-1]))
-            repeat = later(same, doc, start) | known
+            repeat = later(same, doc, start) | (state == REPEAT)
             head = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
             size = np.diff(np.append(head, len(group)))
             contents = np.repeat(np.add.reduceat((~same).astype("i8"), head), size)
             open_ = ~repeat & (contents > 1)
-            yield rows(group[open_], content[open_], doc[open_], start[open_], stop[open_], known[open_], names=names)
+            yield rows(group[open_], content[open_], doc[open_], start[open_], stop[open_], states(open_.sum(), COMPARE), names=names)
             doc, start, stop = merged(doc[repeat], start[repeat], stop[repeat])
-            yield rows(doc, doc, doc, start, stop, np.ones(len(doc), bool), names=names)
+            yield rows(doc, doc, doc, start, stop, states(len(doc), REPEAT), names=names)
 
     settled = stored(texts.mapInArrow(file, kind).repartition("group").sortWithinPartitions("group")
                      .mapInArrow(match, kind), "spans")
-    unsure = settled.filter("not known")
-    large = (unsure.groupBy("group").agg(F.count("*").alias("n")).filter(F.col("n") > GROUP_SPANS)
-             .select("group", F.ceil(F.col("n") / GROUP_SPANS).cast("long").alias("groups")))
+    unsure = settled.filter(F.col("state") == COMPARE)
+    # A span has many windows, and each takes a row of its own once they are dealt.
+    large = (unsure.groupBy("group").agg(F.count("*").alias("n"), F.sum(F.col("stop") - F.col("start") - (length - 1)).alias("windows"))
+             .filter(F.col("n") > GROUP_SPANS)
+             .select("group", F.greatest(F.ceil(F.col("windows") / GROUP_SPANS), F.lit(2)).cast("long").alias("groups")))
     wanted = (unsure.join(large, "group", "left")
               .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "group", F.coalesce("groups", F.lit(1)).alias("groups"))).alias("spans")))
 
+    symbol = plain(b"").dtype
+
+    def windows(content: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All windows of some spans: (symbols, place in them, span, doc_id, start, whether an equal one among them is earlier)."""
+        codes = np.frombuffer(b"".join(content), symbol)
+        size = np.array([len(c) for c in content]) // codes.itemsize
+        count = size - length + 1
+        span = np.repeat(np.arange(len(size)), count)
+        offset = np.arange(len(span)) - np.repeat(np.cumsum(count) - count, count)
+        at, doc, start = (np.cumsum(size) - size)[span] + offset, doc[span], start[span] + offset
+        number = compare(codes, at)
+        hit = np.flatnonzero(number >= 0)
+        hit = hit[np.lexsort((start[hit], doc[hit], number[hit]))]
+        repeat = np.zeros(len(at), bool)
+        if len(hit):
+            number = number[hit]
+            repeat[hit] = later(np.append(False, number[1:] == number[:-1]), doc[hit], start[hit])
+        return codes, at, span, doc, start, repeat
+
+    parts = ["group", "doc_id", "start", "stop", "content"]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Contents of the wanted spans, as symbols; those of large groups as single windows."""
+        """Contents of the wanted spans, as symbols, with 0 as stop. Those of large groups
+        come as single windows, without the later copies among the spans held together;
+        these are repeats and come with their stop and no content."""
+        held: list[tuple] = []
+        size = 0
+
+        def thin() -> Iterator[pa.RecordBatch]:
+            group, groups, doc, start, content = zip(*held)
+            codes, at, span, doc, start, repeat = windows(content, np.array(doc), np.array(start))
+            share = RunHashes(codes.astype("u8"))(at, at + length) % np.array(groups, "u8")[span]
+            group = mixed(share + np.array(group, "i8").view("u8")[span]).view("i8")
+            open_ = np.flatnonzero(~repeat)
+            for k in range(0, len(open_), GROUP_SPANS):
+                some = open_[k:k + GROUP_SPANS]
+                yield rows(group[some], doc[some], start[some], np.zeros(len(some), "i8"),
+                           [codes[a:a + length].tobytes() for a in at[some]], names=parts)
+            doc, start, stop = merged(doc[repeat], start[repeat], start[repeat] + length)
+            if len(doc):
+                yield rows(spread(doc, start), doc, start, stop, [b""] * len(doc), names=parts)
+
         for batch in batches:
+            found = []
             for doc_id, text, wanted_ in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "text", "spans"))):
                 codes = plain(text)
-                found = []
                 for s in wanted_:
                     content = codes[s["start"]:s["stop"]]
                     if s["groups"] == 1:
-                        found.append((s["group"], doc_id, s["start"], content.tobytes()))
+                        found.append((s["group"], doc_id, s["start"], 0, content.tobytes()))
                         continue
-                    at = np.arange(len(content) - length + 1)
-                    share = RunHashes(content.astype("u8"))(at, at + length) % np.uint64(s["groups"])
-                    group = mixed(share + np.int64(s["group"]).view("u8")).view("i8")
-                    found += [(int(g), doc_id, s["start"] + int(a), content[a:a + length].tobytes()) for a, g in zip(at, group)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["group", "doc_id", "start", "content"])
-
-    symbol = plain(b"").dtype
+                    held.append((s["group"], s["groups"], doc_id, s["start"], content.tobytes()))
+                    size += len(content)
+                    if size >= HELD_SYMBOLS:
+                        yield from thin()
+                        held, size = [], 0
+            if found:
+                yield rows(*zip(*found), names=parts)
+        if held:
+            yield from thin()
 
     def settle_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_groups(batches, GROUP_SPANS):
-            codes = np.frombuffer(b"".join(part["content"]), symbol)
-            size = np.array([len(c) for c in part["content"]]) // codes.itemsize
-            begin = np.cumsum(size) - size
-            owner = np.repeat(np.arange(len(size)), size - length + 1)
-            offset = np.arange(len(owner)) - np.repeat(np.cumsum(size - length + 1) - (size - length + 1), size - length + 1)
-            number = compare(codes, begin[owner] + offset)
-            hit = np.flatnonzero(number >= 0)
-            number, doc, start = number[hit], part["doc_id"][owner[hit]], part["start"][owner[hit]] + offset[hit]
-            order = np.lexsort((start, doc, number))
-            number, doc, start = number[order], doc[order], start[order]
-            repeat = later(np.append(False, number[1:] == number[:-1]), doc, start) if len(doc) else np.zeros(0, bool)
+            doc, start, stop, content = (part[n] for n in parts[1:])
+            known = stop > 0
+            yield rows(doc[known], start[known], stop[known], names=parts[1:4])
+            if known.all():
+                continue
+            *_, doc, start, repeat = windows(content[~known], doc[~known], start[~known])
             doc, start, stop = merged(doc[repeat], start[repeat], start[repeat] + length)
-            yield rows(doc, start, stop, names=["doc_id", "start", "stop"])
+            yield rows(doc, start, stop, names=parts[1:4])
 
-    windows = (texts.join(wanted, "doc_id").mapInArrow(cut, "group long, doc_id long, start long, content binary")
-               .repartition("group").sortWithinPartitions("group")
-               .mapInArrow(settle_windows, "doc_id long, start long, stop long"))
-    return settled.filter("known").select("doc_id", "start", "stop").union(windows)
+    compared = (texts.join(wanted, "doc_id").mapInArrow(cut, "group long, doc_id long, start long, stop long, content binary")
+                .repartition("group").sortWithinPartitions("group")
+                .mapInArrow(settle_windows, "doc_id long, start long, stop long"))
+    return settled.filter(F.col("state") == REPEAT).select("doc_id", "start", "stop").union(compared)
 
 
 def with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
