@@ -22,8 +22,6 @@ WINDOW = 4096
 SHARD_IDS = 1 << 20
 #: Text that one task packs, in bytes.
 TASK_BYTES = 32 << 20
-#: Terms of a seed that are looked up: those with the highest weights.
-QUERY_TERMS = 24
 #: BM25's saturation and length parameters.
 K1, B = 1.2, 0.75
 
@@ -49,11 +47,10 @@ class ShardIndex:
     def neighbours(self, seed: int) -> np.ndarray:
         """Documents that share terms with the seed, best first."""
         own = self.by_doc[self.doc_begin[seed]:self.doc_begin[seed + 1]]
-        if len(own) > QUERY_TERMS:
-            own = own[np.argpartition(-self.weight[own], QUERY_TERMS)[:QUERY_TERMS]]
+        begin, end = self.begin[self.term[own]], self.begin[self.term[own] + 1]
+        shared = end - begin > 1  # a term of the seed alone leads to no neighbour
         scores = np.zeros(self.n)
-        for term in self.term[own]:
-            a, b = self.begin[term], self.begin[term + 1]
+        for a, b in zip(begin[shared].tolist(), end[shared].tolist()):
             scores[self.doc[a:b]] += self.weight[a:b]
         ranked = np.argsort(-scores, kind="stable")
         return ranked[scores[ranked] > 0]
