@@ -30,8 +30,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, those of small sources partly repeated."""
-    return mixing.mixed_documents(docs, most_passes=1.25)
+    """All documents, those of small sources up to twice: the same limit as in
+    jobs.source_mix, so that the training text has the mix which that job reports."""
+    return mixing.mixed_documents(docs, most_passes=2.0)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
