@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.llm import (fingerprints, lattice_dedup, mixing, repeated_bytes, repeated_passages,
+from kontor.llm import (fingerprints, lattice_dedup, mixing, quality, repeated_bytes, repeated_passages,
                         retrieval_packing, secret_scan, simhash_dedup, token_planes, toxicity)
 from kontor.llm.tables import shared_folder
 
@@ -42,6 +42,11 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.toxicity_report(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document."""
+    return quality.quality_report(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
 def document_token_file(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids to a new token file and read it back."""
     path = f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
