@@ -146,3 +146,29 @@ def compare_counters(src_counters: DataFrame, tgt_counters: DataFrame, names: Da
     s = src_counters.join(names, "name", "left_semi").withColumn("side", F.lit("source"))
     t = tgt_counters.join(names, "name", "left_semi").withColumn("side", F.lit("target"))
     return s.unionByName(t).distinct().orderBy("name", "side")
+
+
+def value_audit(old: DataFrame, new: DataFrame, key: str, table: str) -> DataFrame:
+    """Compare two versions of a table value by value: (table_name, column_name, same,
+    changed, lost, gained), one row for each column that either has.
+
+    Rows belong together by `key`, columns by name. A missing row or column counts
+    as null, and two nulls count nowhere; so for the key itself, lost and gained are the
+    missing and the additional rows. Values of different types are compared as text.
+    """
+    columns = list(dict.fromkeys([*old.columns, *new.columns]))
+    both = (old.select(F.col(key).alias("old_key"), F.struct(*old.columns).alias("old"))
+            .join(new.select(F.col(key).alias("new_key"), F.struct(*new.columns).alias("new")), F.col("old_key") == F.col("new_key"), "full"))
+    kinds = dict(old.dtypes), dict(new.dtypes)
+
+    def counts(c: str) -> Column:
+        a, b = (F.col(f"{side}.{c}") if c in kind else F.lit(None).cast("string") for side, kind in zip(("old", "new"), kinds))
+        if c in kinds[0] and c in kinds[1] and kinds[0][c] != kinds[1][c]:
+            a, b = a.cast("string"), b.cast("string")
+        shared = a.isNotNull() & b.isNotNull()
+        equal = a == b if c in kinds[0] and c in kinds[1] else F.lit(False)
+        return F.struct(F.lit(c).alias("column_name"), F.count_if(shared & equal).alias("same"), F.count_if(shared & ~equal).alias("changed"),
+                        F.count_if(a.isNotNull() & b.isNull()).alias("lost"), F.count_if(a.isNull() & b.isNotNull()).alias("gained"))
+
+    # All columns are counted in one aggregate over one join.
+    return both.agg(F.array(*map(counts, columns)).alias("c")).select(F.explode("c").alias("c")).select(F.lit(table).alias("table_name"), "c.*")

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kontor.operators import cleanse as C
+from kontor.operators import references as R
+from kontor.operators.validate import dangling_references
+from kontor.session import new_folder
 from kontor.sources.tables import read_table, tenant_scope, write_snapshot
 
 MAIN_CLIENT = 1000000
@@ -168,3 +172,113 @@ FROM fact_acct f JOIN dead d ON d.m_product_id = f.m_product_id
 GROUP BY f.m_product_id
 HAVING COUNT(*) FILTER (WHERE isoyear(f.dateacct) < 2014) > 0
 """
+
+
+# ----------------------------------------------------------- whole snapshots ----
+
+PURGED_TABLES = ("fact_acct", "order_lines", "sales_orders", "vendor_products", "bom_lines", "products", "partners")
+
+
+def cleanse_snapshot(spark: SparkSession, root: str, out: str | None = None, before_iso_year: int = AGED_FACTS_ISO_YEAR,
+                     cutoff: dt.datetime = RETENTION_CUTOFF, warehouse: int = RETENTION_WAREHOUSE) -> DataFrame:
+    """Whole job: clear a snapshot of what should not be migrated.
+
+    Four purges run one after the other, each on the tables that the last one left:
+    postings of inactive products that have one from before an ISO year; orders last
+    changed before `cutoff` or of one warehouse, with their lines; vendor rows and
+    bills of material of inactive products, then the products; partners without
+    invoices. Orders, products and partners stay if a remaining row names them, by the
+    references declared in operators/references.py.
+
+    Writes the seven purged tables to `out` (a new folder in the shared folder if not
+    given), and `dangling`, the references that name no row afterwards. Returns for
+    each of the tables the rows tried, deleted, blocked (tried but kept) and remaining.
+    """
+    out = out or new_folder(spark, "cleansed-snapshot")
+    now = {name: _t(spark, root, name) for name in (*PURGED_TABLES, "invoices", "payments", "contacts")}
+    before, tried = dict(now), {}
+
+    def replace(**tables: DataFrame) -> None:
+        write_snapshot(tables, out)
+        now.update({name: _t(spark, out, name) for name in tables})
+
+    def unnamed(rows: DataFrame, table: str) -> DataFrame:
+        """Those of the rows that no remaining row of any table names."""
+        return rows.join(R.named_keys(now, table).withColumnRenamed("key", R.KEYS[table]), R.KEYS[table], "left_anti")
+
+    tried["fact_acct"], postings = C.purge_aged_facts(now["fact_acct"], now["products"], "m_product_id", "dateacct",
+                                                      before_iso_year, scope="product")
+    replace(fact_acct=postings)
+
+    old = F.coalesce((F.col("updated") < F.lit(cutoff)) | (F.col("m_warehouse_id") == warehouse), F.lit(False))
+    tried["sales_orders"] = now["sales_orders"].filter(old)
+    tried["order_lines"] = now["order_lines"].join(tried["sales_orders"], "c_order_id", "left_semi")
+    replace(order_lines=now["order_lines"].join(tried["sales_orders"], "c_order_id", "left_anti"))
+    deleted = unnamed(tried["sales_orders"], "sales_orders").select("c_order_id").distinct()
+    # Old orders that an invoice still needs become active again.
+    replace(sales_orders=now["sales_orders"].withColumn("isactive", F.when(old, "Y").otherwise(F.col("isactive")))
+            .join(deleted, "c_order_id", "left_anti"))
+
+    tried["products"] = now["products"].filter(C.inactive())
+    dead = tried["products"].select("m_product_id").distinct()
+    dead_parent = dead.withColumnRenamed("m_product_id", "parent_id")
+    tried["vendor_products"] = now["vendor_products"].join(dead, "m_product_id", "left_semi")
+    tried["bom_lines"] = now["bom_lines"].join(dead_parent, "parent_id", "left_semi")
+    replace(vendor_products=now["vendor_products"].join(dead, "m_product_id", "left_anti"),
+            bom_lines=now["bom_lines"].join(dead_parent, "parent_id", "left_anti"))
+    replace(products=now["products"].join(unnamed(dead, "products"), "m_product_id", "left_anti"))
+
+    invoiced = now["invoices"].filter("c_bpartner_id is not null").select("c_bpartner_id", F.lit(True).alias("invoiced")).distinct()
+    tried["partners"] = now["partners"].join(invoiced, "c_bpartner_id", "left_anti")
+    unused = unnamed(tried["partners"], "partners").select("c_bpartner_id").distinct()
+    active = F.when(F.col("invoiced"), "Y").otherwise("N").alias("isactive")
+    replace(partners=now["partners"].join(unused, "c_bpartner_id", "left_anti").join(invoiced, "c_bpartner_id", "left")
+            .select(*[active if c == "isactive" else F.col(c) for c in now["partners"].columns]))
+
+    write_snapshot({"dangling": dangling_references(R.edges(now))}, out)
+    count = lambda df, name: df.agg(F.count("*").alias(name))
+    reports = [count(tried[t], "tried").join(count(before[t], "before")).join(count(now[t], "remaining"))
+               .select(F.lit(t).alias("table_name"), "tried", (F.col("before") - F.col("remaining")).alias("deleted"),
+                       (F.col("tried") - F.col("before") + F.col("remaining")).alias("blocked"), "remaining")
+               for t in PURGED_TABLES]
+    return reduce(DataFrame.union, reports)
+
+
+# What cleanse_snapshot returns with its default parameters.
+CLEANSE_SNAPSHOT_SQL = """
+WITH dead AS (SELECT DISTINCT m_product_id AS id FROM products WHERE isactive = 'N'),
+     aged AS (SELECT DISTINCT m_product_id AS id FROM fact_acct
+              WHERE m_product_id IN (SELECT id FROM dead) AND isoyear(dateacct) < 2014),
+     facts AS (SELECT * FROM fact_acct WHERE m_product_id IS NULL OR m_product_id NOT IN (SELECT id FROM aged)),
+     old AS (SELECT * FROM sales_orders WHERE updated < TIMESTAMP '2016-01-01' OR m_warehouse_id = 1000003),
+     lines AS (SELECT * FROM order_lines WHERE c_order_id IS NULL OR c_order_id NOT IN (SELECT c_order_id FROM old)),
+     invoiced AS (SELECT DISTINCT c_order_id AS id FROM invoices WHERE c_order_id IS NOT NULL),
+     headers AS (SELECT * FROM sales_orders WHERE c_order_id NOT IN (SELECT c_order_id FROM old)
+                 OR c_order_id IN (SELECT id FROM invoiced)),
+     offers AS (SELECT * FROM vendor_products WHERE m_product_id NOT IN (SELECT id FROM dead)),
+     boms AS (SELECT * FROM bom_lines WHERE parent_id NOT IN (SELECT id FROM dead)),
+     named AS (SELECT m_product_id AS id FROM facts UNION SELECT m_product_id FROM lines UNION SELECT component_id FROM boms),
+     goods AS (SELECT * FROM products WHERE m_product_id NOT IN (SELECT id FROM dead)
+               OR m_product_id IN (SELECT id FROM named WHERE id IS NOT NULL)),
+     used AS (SELECT DISTINCT c_bpartner_id AS id FROM invoices WHERE c_bpartner_id IS NOT NULL),
+     holders AS (SELECT c_bpartner_id AS id FROM headers UNION SELECT dropship_bpartner_id FROM headers
+                 UNION SELECT c_bpartner_id FROM payments UNION SELECT c_bpartner_id FROM offers
+                 UNION SELECT c_bpartner_id FROM contacts UNION SELECT billto_bpartner_id FROM partners),
+     people AS (SELECT * FROM partners WHERE c_bpartner_id IN (SELECT id FROM used)
+                OR c_bpartner_id IN (SELECT id FROM holders WHERE id IS NOT NULL)),
+     counts AS (
+        SELECT 'fact_acct' AS table_name, (SELECT COUNT(*) FROM fact_acct WHERE m_product_id IN (SELECT id FROM aged)) AS tried,
+               (SELECT COUNT(*) FROM fact_acct) AS before, (SELECT COUNT(*) FROM facts) AS remaining
+        UNION ALL SELECT 'order_lines', (SELECT COUNT(*) FROM order_lines WHERE c_order_id IN (SELECT c_order_id FROM old)),
+               (SELECT COUNT(*) FROM order_lines), (SELECT COUNT(*) FROM lines)
+        UNION ALL SELECT 'sales_orders', (SELECT COUNT(*) FROM old), (SELECT COUNT(*) FROM sales_orders), (SELECT COUNT(*) FROM headers)
+        UNION ALL SELECT 'vendor_products', (SELECT COUNT(*) FROM vendor_products WHERE m_product_id IN (SELECT id FROM dead)),
+               (SELECT COUNT(*) FROM vendor_products), (SELECT COUNT(*) FROM offers)
+        UNION ALL SELECT 'bom_lines', (SELECT COUNT(*) FROM bom_lines WHERE parent_id IN (SELECT id FROM dead)),
+               (SELECT COUNT(*) FROM bom_lines), (SELECT COUNT(*) FROM boms)
+        UNION ALL SELECT 'products', (SELECT COUNT(*) FROM products WHERE isactive = 'N'),
+               (SELECT COUNT(*) FROM products), (SELECT COUNT(*) FROM goods)
+        UNION ALL SELECT 'partners', (SELECT COUNT(*) FROM partners WHERE c_bpartner_id NOT IN (SELECT id FROM used)),
+               (SELECT COUNT(*) FROM partners), (SELECT COUNT(*) FROM people))
+SELECT table_name, tried, before - remaining AS deleted, tried - before + remaining AS blocked, remaining FROM counts
+"""

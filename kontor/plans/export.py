@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kontor.operators import export as E
 from kontor.operators.issues import make_issues, union_issues
+from kontor.session import new_folder
 from kontor.sources.tables import read_table
-from kontor.streaming.inbox import fresh_output
 
 PERIOD_START = dt.date(2017, 1, 1)
 PERIOD_END = dt.date(2017, 3, 31)
@@ -127,7 +127,7 @@ def export_invoice_documents(spark: SparkSession, root: str, out: str | None = N
     picked = (E.pick_archives(manifest, read_table(spark, root, "archives")).select("c_invoice_id", "file_name", "status", "data", "updated")
               .unionByName(E.pick_attachment_pdfs(manifest, read_table(spark, root, "attachments"))
                            .select("c_invoice_id", "file_name", "status", "data", "updated")))
-    written = E.write_documents(picked, out or fresh_output(spark, "invoice-export"))
+    written = E.write_documents(picked, out or new_folder(spark, "invoice-export").removeprefix("file:"))
     report = E.export_report(manifest, picked.drop("data"), written).persist()
     report.count()
     manifest.unpersist()

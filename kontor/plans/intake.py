@@ -14,8 +14,8 @@ from kontor.operators import orders as O
 from kontor.operators.issues import make_issues, union_issues
 from kontor.sources import documents as X
 from kontor.sources.tables import read_table, write_snapshot
-from kontor.streaming.inbox import drain_inbox, fresh_output
-from kontor.session import keep_for_run, start_run
+from kontor.streaming.inbox import drain_inbox
+from kontor.session import keep_for_run, new_folder, start_run
 
 MAIN_CLIENT = 1000000
 FALLBACK_PARTNER = 1000000
@@ -446,7 +446,7 @@ def ingest_order_inbox(spark: SparkSession, root: str, out: str | None = None,
     under the session's checkpoint folder when not given), one order intake
     per micro-batch. Returns rows per output table, including processed and
     still-quarantined documents. Rerunning with the same `out` resumes."""
-    out = out or fresh_output(spark, "order-inbox")
+    out = out or new_folder(spark, "order-inbox")
     return drain_inbox(spark, inbox or os.path.join(root, "inbox_files.parquet"), "inbox/orders/", out,
                        order_inbox_handler(root), ORDER_INBOX_TABLES, max_files_per_trigger)
 
@@ -457,6 +457,6 @@ def ingest_dispatch_inbox(spark: SparkSession, root: str, out: str | None = None
     upgrading old versions, linking, matching and shipping per micro-batch.
     A notice is shipped once: processed notices are skipped on redelivery and
     a replayed batch replaces its own output."""
-    out = out or fresh_output(spark, "dispatch-inbox")
+    out = out or new_folder(spark, "dispatch-inbox")
     return drain_inbox(spark, inbox or os.path.join(root, "inbox_files.parquet"), "inbox/avis/", out,
                        notice_inbox_handler(root), NOTICE_INBOX_TABLES, max_files_per_trigger)

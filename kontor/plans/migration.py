@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from kontor.operators import migrate as M
+from kontor.operators import references as R
 from kontor.operators.issues import issue_report
-from kontor.sources.tables import read_table, write_snapshot
+from kontor.operators.validate import dangling_references
+from kontor.session import new_folder
+from kontor.sources.tables import read_table, staged, write_snapshot
 
 MAIN_CLIENT = 1000000
 LOAD_USER = 100
@@ -147,6 +152,152 @@ def migration_issue_report(spark: SparkSession, root: str) -> DataFrame:
     return issue_report(append_collisions(spark, root))
 
 
+# ------------------------------------------------------------ whole tenants ----
+
+TENANT_TABLES = ("partners", "products", "vendor_products", "bom_lines", "sales_orders", "order_lines", "invoices", "payments")
+#: Smaller ids belong to the system.
+FIRST_TENANT_ID = 1000000
+#: What the table id of an archived or attached file says about its owner.
+FILE_OWNERS = {318: "invoices", 259: "sales_orders"}
+
+
+def tenant_rows(spark: SparkSession, root: str, client: int, tables: tuple[str, ...] = TENANT_TABLES) -> dict[str, DataFrame]:
+    """All rows of one tenant, active or not."""
+    return {name: read_table(spark, root, name).filter(F.col("ad_client_id") == client) for name in tables}
+
+
+def migrate_tenant(spark: SparkSession, root: str, out: str | None = None, client: int = MAIN_CLIENT) -> DataFrame:
+    """Whole job: migrate one tenant's partners, products and documents into an empty target.
+
+    Which rows load follows from the declared references: a row that misses a
+    required one is rejected, and with it all rows that require it. Optional
+    references to rows that don't load become null. Writes to `out` (a new folder
+    in the shared folder if not given) every migrated table, `rejected` (table, row
+    as JSON, the reference that failed and its value), and `dangling`, the references
+    of the target that name no row, which is empty unless something went wrong.
+    Returns a row for each table: source_rows, loaded, rejected, blanked (references
+    in loaded rows that became null) and next_id, the first free id of the target.
+    """
+    out = out or new_folder(spark, "migrated-tenant")
+    source = tenant_rows(spark, root, client)
+    loaded = R.loadable_keys(source)
+    target, rejected, reports = {}, [], []
+    for name, rows in source.items():
+        judged = staged(R.settled(rows, name, loaded), f"settled-{name}")
+        target[name] = judged.filter("failed is null").select("row.*")
+        rejected.append(judged.filter("failed is not null").select(
+            F.lit(name).alias("table_name"), "failed", "failed_value", F.to_json("row").alias("row")))
+        key = "m_product_id" if name not in R.KEYS else R.KEYS[name]
+        counts = judged.agg(
+            F.count("*").alias("source_rows"), F.count_if(F.col("failed").isNull()).alias("loaded"),
+            F.count("failed").alias("rejected"),
+            F.coalesce(F.sum(F.when(F.col("failed").isNull(), F.col("blanked"))), F.lit(0)).cast("long").alias("blanked"),
+            F.greatest(F.max(F.when(F.col("failed").isNull(), F.col(f"row.{key}"))) + 1, F.lit(FIRST_TENANT_ID)).cast("long").alias("next_id"))
+        if name not in R.KEYS:
+            counts = counts.withColumn("next_id", F.lit(None).cast("long"))
+        reports.append(counts.select(F.lit(name).alias("table_name"), *counts.columns))
+    write_snapshot(target | {"rejected": reduce(DataFrame.union, rejected)}, out)
+    written = {name: read_table(spark, out, name) for name in target}
+    write_snapshot({"dangling": dangling_references(R.edges(written))}, out)
+    return reduce(DataFrame.union, reports)
+
+
+def migrate_stored_documents(spark: SparkSession, root: str, out: str | None = None, client: int = MAIN_CLIENT) -> DataFrame:
+    """Whole job: migrate a tenant's archived and attached files with the orders and
+    invoices they belong to.
+
+    A file's row loads if its owner does (see migrate_tenant). Writes to `out` (a new
+    folder if not given) both tables with their contents, and as `rejected_archives`
+    and `rejected_attachments` the other rows with the reason, without contents.
+    Returns for each table and kind of owner: source_rows, loaded, rejected, and
+    files and n_bytes, the number and size of the files that came along.
+    """
+    out = out or new_folder(spark, "migrated-documents")
+    owners = ("partners", "sales_orders", "invoices")
+    loaded = R.loadable_keys(tenant_rows(spark, root, client, owners))
+    known = reduce(DataFrame.union, [loaded[t].select(F.lit(i).cast("long").alias("owner_table"), F.col("key").alias("owner"))
+                                     for i, t in FILE_OWNERS.items()])
+    tables, reports = {}, []
+    for name, data in (("archives", F.array("binarydata")), ("attachments", F.col("entries.data"))):
+        rows = read_table(spark, root, name).filter(F.col("ad_client_id") == client)
+        owner = (F.col("ad_table_id") == F.col("owner_table")) & (F.col("record_id") == F.col("owner"))
+        reason = F.when(F.col("ad_table_id").isin(*FILE_OWNERS), "owner not loaded").otherwise("unknown kind of owner")
+        tables[f"rejected_{name}"] = (rows.drop("binarydata", "entries").join(known, owner, "left_anti").withColumn("reason", reason))
+        # The files are counted while they are written, so their contents are read once.
+        contents = F.filter(F.coalesce(data, F.array()), lambda d: d.isNotNull())
+        n_bytes = F.aggregate(contents, F.lit(0).cast("long"), lambda total, d: total + F.octet_length(d))
+        sums = {f"{what}_{i}": F.coalesce(F.sum(F.when(F.col("ad_table_id") == i, value)), F.lit(0)).cast("long")
+                for i in FILE_OWNERS for what, value in (("rows", F.lit(1)), ("files", F.size(contents)), ("bytes", n_bytes))}
+        written = Observation(name)
+        write_snapshot({name: rows.join(known, owner, "left_semi").observe(written, *[v.alias(k) for k, v in sums.items()])}, out)
+        came = spark.createDataFrame([(i, *[written.get[f"{what}_{i}"] for what in ("rows", "files", "bytes")]) for i in FILE_OWNERS],
+                                     "ad_table_id long, came long, files long, n_bytes long")
+        filled = lambda c: F.coalesce(c, F.lit(0).cast("long"))
+        reports.append(rows.groupBy(F.col("ad_table_id").cast("long").alias("ad_table_id")).agg(F.count("*").alias("source_rows"))
+                       .join(came, "ad_table_id", "left")
+                       .select(F.lit(name).alias("table_name"), "ad_table_id", "source_rows", filled("came").alias("loaded"),
+                               (F.col("source_rows") - filled("came")).alias("rejected"), filled("files").alias("files"), filled("n_bytes").alias("n_bytes")))
+    write_snapshot(tables, out)
+    return reduce(DataFrame.union, reports)
+
+
+# What migrate_tenant returns with its default tenant.
+MIGRATE_TENANT_SQL = """
+WITH p AS (SELECT * FROM partners WHERE ad_client_id = 1000000),
+     m AS (SELECT * FROM products WHERE ad_client_id = 1000000),
+     v AS (SELECT *, c_bpartner_id IN (SELECT c_bpartner_id FROM p) AND m_product_id IN (SELECT m_product_id FROM m) AS ok
+           FROM vendor_products WHERE ad_client_id = 1000000),
+     b AS (SELECT *, parent_id IN (SELECT m_product_id FROM m) AND component_id IN (SELECT m_product_id FROM m) AS ok
+           FROM bom_lines WHERE ad_client_id = 1000000),
+     o AS (SELECT *, c_bpartner_id IN (SELECT c_bpartner_id FROM p) AS ok FROM sales_orders WHERE ad_client_id = 1000000),
+     l AS (SELECT *, c_order_id IN (SELECT c_order_id FROM o WHERE ok) AS ok FROM order_lines WHERE ad_client_id = 1000000),
+     i AS (SELECT *, c_bpartner_id IN (SELECT c_bpartner_id FROM p) AS ok FROM invoices WHERE ad_client_id = 1000000),
+     y AS (SELECT * FROM payments WHERE ad_client_id = 1000000),
+     counted AS (
+        SELECT 'partners' AS table_name, true AS ok, c_bpartner_id AS id,
+               (billto_bpartner_id NOT IN (SELECT c_bpartner_id FROM p))::int AS gone FROM p
+        UNION ALL SELECT 'products', true, m_product_id, 0 FROM m
+        UNION ALL SELECT 'vendor_products', ok, NULL, 0 FROM v
+        UNION ALL SELECT 'bom_lines', ok, bom_line_id, 0 FROM b
+        UNION ALL SELECT 'sales_orders', ok, c_order_id,
+               (dropship_bpartner_id NOT IN (SELECT c_bpartner_id FROM p))::int FROM o
+        UNION ALL SELECT 'order_lines', ok, c_orderline_id,
+               coalesce((m_product_id NOT IN (SELECT m_product_id FROM m))::int, 0)
+               + coalesce((ref_orderline_id NOT IN (SELECT c_orderline_id FROM l WHERE ok))::int, 0) FROM l
+        UNION ALL SELECT 'invoices', ok, c_invoice_id,
+               (c_order_id NOT IN (SELECT c_order_id FROM o WHERE ok))::int FROM i
+        UNION ALL SELECT 'payments', true, c_payment_id,
+               coalesce((c_bpartner_id NOT IN (SELECT c_bpartner_id FROM p))::int, 0)
+               + coalesce((c_invoice_id NOT IN (SELECT c_invoice_id FROM i WHERE ok))::int, 0) FROM y)
+SELECT table_name, COUNT(*) AS source_rows, COUNT(*) FILTER (WHERE coalesce(ok, false)) AS loaded,
+       COUNT(*) FILTER (WHERE NOT coalesce(ok, false)) AS rejected,
+       coalesce(SUM(gone) FILTER (WHERE coalesce(ok, false)), 0)::bigint AS blanked,
+       CASE WHEN table_name <> 'vendor_products'
+            THEN greatest(coalesce(MAX(id) FILTER (WHERE coalesce(ok, false)), 0) + 1, 1000000) END AS next_id
+FROM counted GROUP BY table_name
+"""
+
+# What migrate_stored_documents returns with its default tenant.
+MIGRATE_STORED_DOCUMENTS_SQL = """
+WITH partner AS (SELECT c_bpartner_id AS id FROM partners WHERE ad_client_id = 1000000),
+     owners AS (SELECT DISTINCT 318 AS kind, c_invoice_id AS id FROM invoices
+                WHERE ad_client_id = 1000000 AND c_bpartner_id IN (SELECT id FROM partner)
+                UNION ALL SELECT DISTINCT 259, c_order_id FROM sales_orders
+                WHERE ad_client_id = 1000000 AND c_bpartner_id IN (SELECT id FROM partner)),
+     files AS (SELECT 'archives' AS table_name, ad_table_id, record_id, (binarydata IS NOT NULL)::int AS n,
+                      coalesce(octet_length(binarydata), 0) AS size FROM archives WHERE ad_client_id = 1000000
+               UNION ALL SELECT 'attachments', ad_table_id, record_id,
+                      coalesce(len(list_filter(entries, lambda e: e.data IS NOT NULL)), 0),
+                      coalesce(list_sum(list_transform(entries, lambda e: octet_length(e.data))), 0)
+               FROM attachments WHERE ad_client_id = 1000000)
+SELECT f.table_name, f.ad_table_id::bigint AS ad_table_id, COUNT(*) AS source_rows, COUNT(o.id) AS loaded,
+       COUNT(*) - COUNT(o.id) AS rejected, coalesce(SUM(n) FILTER (WHERE o.id IS NOT NULL), 0)::bigint AS files,
+       coalesce(SUM(size) FILTER (WHERE o.id IS NOT NULL), 0)::bigint AS n_bytes
+FROM files f LEFT JOIN owners o ON o.kind = f.ad_table_id AND o.id = f.record_id
+GROUP BY f.table_name, f.ad_table_id
+"""
+
+
 # ----------------------------------------------- document types and accounts ----
 
 def counter_comparison(src_doctypes: DataFrame, src_sequences: DataFrame, tgt_doctypes: DataFrame,

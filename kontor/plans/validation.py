@@ -123,3 +123,9 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
             tables[table] = read_table(spark, root, table)
         checks.append((table, tables[table], col, bound, mandatory))
     return V.constraint_violations(checks)
+
+
+def audit_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Whole job: before cut-over, count per column of the contact table how many values
+    arrived unchanged, changed, got lost or appeared."""
+    return V.value_audit(read_table(spark, root, "legacy_users"), read_table(spark, root, "contacts"), "ad_user_id", "contacts")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,14 +40,23 @@ def build_session(master: str = "local[*]", app: str = "kontor",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints. A session that
-    names none, as on a single machine, gets a new temporary one."""
-    configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    value = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="kontor-checkpoints-")
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+    """The shared folder that `spark.checkpoint.dir` names for what a job writes
+    between its steps. A session on one machine that names none gets a new temporary
+    one; on a cluster, where each machine would write to its own disk, that is an error."""
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not value:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        value = tempfile.mkdtemp(prefix="kontor-shared-")
+        spark.conf.set("spark.checkpoint.dir", value)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
+    return value.rstrip("/")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a new folder for a run's output in the shared folder."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df, spark: SparkSession | None = None):

@@ -7,6 +7,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from kontor.session import new_folder
+
 ERP_TABLES = (
     "partners", "contacts", "legacy_users", "products", "vendor_products",
     "bom_lines", "sales_orders", "order_lines", "invoices", "payments",
@@ -67,3 +69,11 @@ def write_snapshot(tables: dict[str, DataFrame], location: str,
     if spark is None:
         raise ValueError("write_snapshot needs at least one table")
     return spark.createDataFrame(counts, "table string, rows bigint")
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write df to a new folder in the session's shared folder and read it back, so
+    that several outputs can be made of it and a lost executor costs only its tasks."""
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

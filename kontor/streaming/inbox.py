@@ -178,15 +178,3 @@ def drain_inbox(spark: SparkSession, location: str, prefix: str, out: str, handl
     if before is not None and job.last_batch() == before:
         job.retry_failures()
     return job.report([*tables, *STATE_TABLES])
-
-
-def fresh_output(spark: SparkSession, name: str) -> str:
-    """A new folder for a run's output under the session's shared checkpoint
-    folder (or its warehouse folder when none is named)."""
-    import uuid
-
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() \
-        or spark.conf.get("spark.sql.warehouse.dir")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")

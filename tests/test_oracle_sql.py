@@ -12,7 +12,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from kontor.plans import cleansing, export, procurement, validation
+from kontor.plans import cleansing, export, migration, procurement, validation
 from tests.conftest import data_dir
 
 CASES = {
@@ -23,6 +23,9 @@ CASES = {
                                     cleansing.PROPAGATE_INACTIVE_CONTACTS_SQL),
     "purge_inactive_products": (cleansing.purge_inactive_products, cleansing.PURGE_INACTIVE_PRODUCTS_SQL),
     "purge_aged_facts": (cleansing.purge_aged_facts, cleansing.PURGE_AGED_FACTS_SQL),
+    "cleanse_snapshot": (cleansing.cleanse_snapshot, cleansing.CLEANSE_SNAPSHOT_SQL),
+    "migrate_tenant": (migration.migrate_tenant, migration.MIGRATE_TENANT_SQL),
+    "migrate_stored_documents": (migration.migrate_stored_documents, migration.MIGRATE_STORED_DOCUMENTS_SQL),
     "eligible_sales_orders": (procurement.eligible_sales_orders, procurement.ELIGIBLE_SALES_ORDERS_SQL),
     "select_period_invoices": (export.select_period_invoices, export.SELECT_PERIOD_INVOICES_SQL),
     "name_invoice_exports": (export.name_invoice_exports, export.NAME_INVOICE_EXPORTS_SQL),
