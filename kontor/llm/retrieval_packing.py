@@ -1,7 +1,7 @@
 """Packing documents into training windows beside their lexical neighbours.
 
-Documents are dealt into shards by a hash that texts with common words tend to
-share. Each shard has an inverted index with BM25 weights over token ids. A seed
+Documents are dealt into shards by the smallest hash of their words, which texts with
+common words tend to share. Each shard has an inverted index with BM25 weights over token ids. A seed
 document asks it for its best neighbours; those not yet used follow the seed until
 the window is full. The document that the window's end cuts is the next seed.
 """
@@ -14,12 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from kontor.llm.tables import stored
 from kontor.llm.tokens import encoder
 from kontor.llm.words import words
 
 WINDOW = 4096
 #: Tokens in one shard's index, about.
-SHARD_IDS = 1 << 20
+SHARD_IDS = 1 << 19
 #: Text that one task packs, in bytes.
 TASK_BYTES = 32 << 20
 #: BM25's saturation and length parameters.
@@ -49,9 +50,9 @@ class ShardIndex:
         own = self.by_doc[self.doc_begin[seed]:self.doc_begin[seed + 1]]
         begin, end = self.begin[self.term[own]], self.begin[self.term[own] + 1]
         shared = end - begin > 1  # a term of the seed alone leads to no neighbour
-        scores = np.zeros(self.n)
-        for a, b in zip(begin[shared].tolist(), end[shared].tolist()):
-            scores[self.doc[a:b]] += self.weight[a:b]
+        begin, length = begin[shared], (end - begin)[shared]
+        postings = np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
+        scores = np.bincount(self.doc[postings], self.weight[postings], self.n)
         ranked = np.argsort(-scores, kind="stable")
         return ranked[scores[ranked] > 0]
 
@@ -88,9 +89,13 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -> DataFram
     (little-endian 32-bit integers), doc_tokens, sequence_id and offset in the
     sequence. Repeated rows are packed each for itself; an empty table gives no rows.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = max(1, -(-size // TASK_BYTES))
     kinship = F.array_min(F.transform(words(F.col("text")), lambda w: F.xxhash64(w)))
+    kin = stored(docs.select("doc_id", "text", kinship.alias("kinship"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")), "kinship")
+    tasks = max(1, -(-(kin.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES))
+    # Texts of one hash that fill much of a task are dealt to several. There are at most
+    # four such hashes for each task, so their table is small.
+    pieces = F.ceil(F.sum("size") * 4 / TASK_BYTES).alias("pieces")
+    large = kin.groupBy("kinship").agg(pieces).filter("pieces > 1")
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                         ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
@@ -147,8 +152,9 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -> DataFram
             yield from cut()
         yield table(list(rest()))
 
-    dealt = (docs.select("doc_id", "text", kinship.alias("kinship"))
-             .repartitionByRange(tasks, "kinship", "doc_id").sortWithinPartitions("kinship", "doc_id", F.xxhash64("text"))
+    piece = F.pmod(F.xxhash64("doc_id", "size"), F.coalesce("pieces", F.lit(1)))
+    dealt = (kin.join(F.broadcast(large), "kinship", "left").withColumn("piece", piece).repartition(tasks, "kinship", "piece")
+             .sortWithinPartitions("kinship", "piece", "doc_id", F.xxhash64("text"))
              .select(F.spark_partition_id().cast("long").alias("task"), "doc_id", "text"))
     return dealt.mapInArrow(fill, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 

@@ -8,20 +8,11 @@ the folder by its own retention rule.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a session that names none, as in
-    tests on one machine, gets a new temporary one."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="kontor-shared-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    return folder.rstrip("/")
+from kontor.session import checkpoint_dir as shared_folder
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -12,29 +12,45 @@ END_ID = 2
 END = END_ID.to_bytes(4, "little")
 #: What makes white space uneven: other kinds than blanks and line breaks, or two in a row.
 UNEVEN = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"] + ["  ", " \n", "\n ", "\n\n"]
-#: Words whose ids a worker remembers; beyond that it starts afresh, which bounds its memory.
-REMEMBERED = 400_000
-
+#: Bytes that a worker's memory of words may take, about; beyond that it starts afresh.
+REMEMBERED_BYTES = 64 << 20
+#: What an entry of the memory takes besides its characters and ids.
+ENTRY_BYTES = 180
 
 MARKS = ".,;:!?#%&*$|)"
+#: How byte-level tokenizers write bytes: visible Latin-1 characters stand for themselves, the others for characters from 256 on.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = dict(zip((b for b in range(256) if b not in VISIBLE), range(256, 512)))
 
 
 class WordIds(dict):
-    """Ids of words, as little-endian 32-bit integers; `before` is what stands before each word."""
+    """Ids of words, as little-endian 32-bit integers; `blank` says whether one stands before each word."""
 
-    def __init__(self, encode, before: str = ""):
-        self.encode, self.before = encode, before
+    def __init__(self, encode, blank: bool):
+        self.encode, self.blank = encode, blank
+        self.size, self.marks = 0, {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if self.size >= REMEMBERED_BYTES:
             self.clear()
-        # A letter followed by marks is always a place where a text is split.
-        core = word.rstrip(MARKS)
-        if core != word and core[-1:].isalpha():
-            ids = self[core] + self.encode(word[len(core):])
+            self.size = 0
+        # A text is always split between a letter and marks. The last letter has to stay
+        # one in lower case: that of a dotted capital I ends in a mark of its own.
+        if word[-1:] in MARKS and (core := word.rstrip(MARKS)).lower()[-1:].isalpha():
+            ids = self[core] + self.marked(word[len(core):])
         else:
-            ids = self.encode(self.before + word)
+            ids = self.encode(word, self.blank)
         self[word] = ids
+        self.size += len(word) + len(ids) + ENTRY_BYTES
+        return ids
+
+    def marked(self, marks: str) -> bytes:
+        """Ids of marks after a word. Only short ones are remembered, of which there are few."""
+        if marks in self.marks:
+            return self.marks[marks]
+        ids = self.encode(marks, False)
+        if len(marks) <= 2:
+            self.marks[marks] = ids
         return ids
 
 
@@ -52,22 +68,28 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.whole_only = UNEVEN + [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
-        normal = self.tokenizer.normalizer
-        self.lowers = normal is not None and normal.normalize_str("A") == "a"
+        self.normal = self.tokenizer.normalizer
+        self.lowers = self.normal is not None and self.normal.normalize_str("A") == "a"
+        self.byte_level = self.whole("é") == self.piece("é".encode().decode("latin-1").translate(BYTE_CHARACTERS))
         # How a piece shows the blank before its word, if it keeps it.
         self.blank = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
-        self.later = WordIds(self.word, " ")
-        self.first = WordIds(self.word)
+        self.later = WordIds(self.word, True)
+        self.first = WordIds(self.word, False)
         self.line_break = self.whole("\n")
 
-    def word(self, text: str) -> bytes:
-        """Ids of one word, with or without a blank before it. Words of ASCII letters
-        are a single piece to the merge table, which then is asked directly."""
-        letters = text.removeprefix(" ")
-        if not (letters.isascii() and letters.isalpha()):
-            return self.whole(text)
-        piece = (self.blank if letters != text else "") + (letters.lower() if self.lowers else letters)
-        return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
+    def word(self, text: str, blank: bool) -> bytes:
+        """Ids of one word, with or without a blank before it. Words of letters are a
+        single piece to the merge table, which then is asked directly."""
+        before = self.blank if blank else ""
+        if text.isascii() and text.isalpha():
+            return self.piece(before + (text.lower() if self.lowers else text))
+        letters = text if self.normal is None else self.normal.normalize_str(text)
+        if self.byte_level and letters.isalpha():
+            return self.piece(before + letters.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+        return self.whole(" " + text if blank else text)
+
+    def piece(self, characters: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(characters)]).tobytes()
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
