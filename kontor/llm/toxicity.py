@@ -19,10 +19,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from kontor.llm.tables import stored
+
 #: Labelled documents that a model learns from at most, those with the smallest hashes of their ids.
 MOST_LABELLED = 100_000
-#: Words with a score of their own at most; all others share one small negative score.
-MOST_WORDS = 20_000
 #: Weight of the corpus-wide word shares in the prior, in documents; half a document more keeps unseen words finite.
 PRIOR = 10.0
 #: Log-odds, less their standard errors, that a word needs for a score of its own.
@@ -97,7 +97,7 @@ def chance_rate(scores: np.ndarray, share: np.ndarray, other: float = OTHER_WORD
 def fit(docs: DataFrame, labels: DataFrame, calibration: Column) -> ToxicityModel:
     """Learn from labelled documents: labels has doc_id and toxic (0 or 1; null is left out).
 
-    At most MOST_LABELLED labels are used. Documents for which `calibration` (a
+    At most MOST_LABELLED labels are used; how common words are is counted in all documents. Documents for which `calibration` (a
     condition on doc_id) holds set the logistic curve, the others the word scores;
     equal texts count once. Without labels of both kinds every score is the share
     of toxic labels.
@@ -112,15 +112,23 @@ def fit(docs: DataFrame, labels: DataFrame, calibration: Column) -> ToxicityMode
     toxic, clean = n.get(1, 0), n.get(0, 0)
     if not toxic or not clean:
         return ToxicityModel({}, 1.0, bias=30.0 if toxic else -30.0, slope=0.0)
-    prior = (F.col("a") + F.col("b")) / (toxic + clean) * PRIOR + 0.5
-    odds = lambda count, total: F.log((count + prior) / (total + PRIOR + 1 - count - prior))
     counts = (learned.select("toxic", F.explode("seen").alias("word")).groupBy("word")
               .agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).filter("a > 2"))
+    counts = stored(counts, "toxic-words")
+    # How often these words stand in the whole corpus. Their table is no larger than the
+    # vocabulary of the labelled documents, of which there are MOST_LABELLED at most.
+    spoken = docs.select(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0).alias("words"))
+    n_docs, n_words = spoken.agg(F.count("*"), F.sum(F.size("words"))).first()
+    corpus = (spoken.select(F.explode("words").alias("word")).join(F.broadcast(counts.select("word")), "word")
+              .groupBy("word").agg(F.count("*").alias("n")))
+    prior = F.least(F.col("n") / n_docs, F.lit(1.0)) * PRIOR + 0.5
+    odds = lambda count, total: F.log((count + prior) / (total + PRIOR + 1 - count - prior))
     error = F.sqrt(1 / (F.col("a") + prior) + 1 / (F.col("b") + prior))
-    table = (counts.withColumn("score", odds(F.col("a"), toxic) - odds(F.col("b"), clean) - 2 * error)
-             .filter(F.col("score") > LEAST_SCORE).orderBy(F.desc("score"), "word").limit(MOST_WORDS).toPandas())
-    share = table["b"].to_numpy(float) + 0.5
-    share = share / max(share.sum() * 10, clean * 200.0)
+    table = (counts.join(corpus, "word").withColumn("score", odds(F.col("a"), toxic) - odds(F.col("b"), clean) - 2 * error)
+             .filter(F.col("score") > LEAST_SCORE).orderBy(F.desc("score"), "word").toPandas())
+    # Of a word's places in the corpus, the part that stands in clean text.
+    share = table["n"].to_numpy(float) / n_words * (table["b"] + 0.5) / (table["a"] + table["b"] + 1)
+    share = share.to_numpy(float)
     model = ToxicityModel(dict(zip(table["word"], table["score"])), chance_rate(table["score"].to_numpy(float), share))
     measure = F.pandas_udf(lambda text: text.map(model.evidence).astype("float64"), "double")
     curve = texts.filter("curve").select("toxic", measure(F.coalesce("text", F.lit(""))).alias("evidence")).toPandas()
