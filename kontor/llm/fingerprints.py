@@ -14,38 +14,44 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from kontor.llm.tables import stored
 from kontor.llm.words import hex16, majority_bits, vote_columns, words
 
-#: Blocks of neighbouring ids that are ordered by themselves; their number bounds the one ordered list of blocks.
-MOST_BLOCKS = 10_000
-#: Documents in a block, while there are fewer blocks than that.
-BLOCK_ROWS = 500
 
+def neighbours(docs: DataFrame) -> DataFrame:
+    """The order of documents by (doc_id, hash), as (doc_id, hash, last_id, last_hash, half):
+    the keys of each document and of the one before it, and half the length of
+    that one. The first document follows the last.
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """Pair every document with the next by doc_id; the last is followed by the first.
-
-    Returns (block, doc_id, text, next_text) with null texts as empty. Ids are cut
-    into ranges that are ordered each for itself, and only the first text of each
-    range moves to the range before it. Rows without doc_id are left out; equal
-    doc_ids follow each other in the order of their texts' hashes, repeated rows count once.
+    Only keys are ordered. Ranges of equal row counts are ordered each for itself,
+    whatever values the ids have, and then one row of each range joins them up.
+    """
+    keys = docs.select("doc_id", "hash", F.floor(F.length("text") / 2).cast("int").alias("half")).distinct()
+    ranges = stored(keys.repartitionByRange("doc_id", "hash").withColumn("range", F.spark_partition_id()), "order")
+    order = Window.orderBy("range")
+    one = F.struct("doc_id", "hash", "half")
+    ends = ranges.groupBy("range").agg(F.max(one).alias("end"))
+    ends = ends.select("range", F.coalesce(F.lag("end").over(order), F.max("end").over(Window.partitionBy(F.lit(1)))).alias("end"))
+    within = F.lag(one).over(Window.partitionBy("range").orderBy("doc_id", "hash"))
+    return (ranges.withColumn("within", within).join(ends, "range").withColumn("last", F.coalesce("within", "end"))
+            .select("doc_id", "hash", F.col("last.doc_id").alias("last_id"), F.col("last.hash").alias("last_hash"), F.col("last.half").alias("half")))
+
+
+def edited_texts(docs: DataFrame) -> DataFrame:
+    """Every document with its edited text, whose second half is the start of the next
+    document: (doc_id, hash, text, edited, next_id, next_hash), null texts as empty.
+
+    A document sends only as much of its start as the one before it asks for. Rows
+    without doc_id are left out; equal doc_ids follow each other in the order of
+    their texts' hashes; repeated rows count once.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter("doc_id is not null")
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    blocks = max(1, min(MOST_BLOCKS, (n or 0) // BLOCK_ROWS))
-    width = ((high or 0) - (low or 0)) // blocks + 1
-    docs = docs.withColumn("block", F.floor((F.col("doc_id") - F.lit(low or 0)) / width))
-    firsts = docs.groupBy("block").agg(F.min("doc_id").alias("first_id"))
-    order = Window.orderBy("block")
-    turn = firsts.select(
-        F.coalesce(F.lag("block").over(order), F.max("block").over(Window.partitionBy(F.lit(1)))).alias("before"), "first_id")
-    seam = (docs.select("doc_id", "text").join(turn, F.col("doc_id") == F.col("first_id"))
-            .groupBy("before").agg(F.min_by("text", F.xxhash64("text")).alias("seam_text")))
-    docs = docs.withColumn("hash", F.xxhash64("text"))
-    ordered = Window.partitionBy("block").orderBy("doc_id", "hash")
-    # Of repeated rows the last is followed by another document; only that one stays.
-    last = ~(F.lead("doc_id").over(ordered).eqNullSafe(F.col("doc_id")) & F.lead("hash").over(ordered).eqNullSafe(F.col("hash")))
-    followed = docs.withColumns({"within": F.lead("text").over(ordered), "last": last}).filter("last")
-    return (followed.join(seam, F.col("block") == F.col("before"), "left")
-            .select("block", "doc_id", "text", F.coalesce("within", "seam_text").alias("next_text")))
+    docs = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter("doc_id is not null")
+            .withColumn("hash", F.xxhash64("text")))
+    order = neighbours(docs)
+    docs = docs.dropDuplicates(["doc_id", "hash"])
+    starts = docs.join(order, ["doc_id", "hash"]).select(
+        F.col("last_id").alias("doc_id"), F.col("last_hash").alias("hash"), F.col("doc_id").alias("next_id"),
+        F.col("hash").alias("next_hash"), F.substring("text", F.lit(1), F.col("half")).alias("start"))
+    kept = F.substring("text", F.lit(1), F.length("text") - F.floor(F.length("text") / 2).cast("int"))
+    return docs.join(starts, ["doc_id", "hash"]).select(
+        "doc_id", "hash", "text", F.concat(kept, "start").alias("edited"), "next_id", "next_hash")
 
 
 def fingerprint_columns(rows: DataFrame, keys: list[str], texts: dict[str, Column]) -> DataFrame:
@@ -103,19 +109,18 @@ def fingerprint_report(docs: DataFrame, query_step: int = 50, radius: int = 3) -
     query_step, how many other documents have a fingerprint within radius bits
     (null for the rest). Repeated rows give one row.
     """
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    rows = with_next_text(docs).withColumn("edited", edited).withColumn("n_chars", F.length("text").cast("long"))
+    rows = edited_texts(docs).withColumn("n_chars", F.length("text").cast("long"))
     rows = rows.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
     prints = stored(fingerprint_columns(
-        rows, ["block", "doc_id", "n_chars", "edited_sha256"],
-        {"own": F.col("text"), "changed": F.col("edited"), "following": F.col("next_text")}), "fingerprints")
+        rows, ["doc_id", "hash", "n_chars", "edited_sha256", "next_id", "next_hash"],
+        {"own": F.col("text"), "changed": F.col("edited")}), "fingerprints")
+    following = prints.select(F.col("doc_id").alias("next_id"), F.col("hash").alias("next_hash"), F.col("own").alias("following"))
     asked = F.col("doc_id") % query_step == 0
     copies = prints.groupBy(F.col("own").alias("print")).agg(F.count("*").alias("copies"))
     close = (within_radius(prints.filter(asked).select(F.col("own").alias("print")).distinct(), copies, radius)
              .join(copies.select(F.col("print").alias("found"), "copies"), "found")
              .groupBy("print").agg((F.sum("copies") - 1).alias("n_close")))
-    return (prints.join(close, F.col("own") == F.col("print"), "left")
+    return (prints.join(following, ["next_id", "next_hash"]).join(close, F.col("own") == F.col("print"), "left")
             .select("doc_id", "n_chars", "edited_sha256", hex16(F.col("own")).alias("fingerprint"),
                     hex16(F.col("changed")).alias("edited_fingerprint"),
                     likeness(F.col("own"), F.col("changed")).alias("near_edited"),

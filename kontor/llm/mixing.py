@@ -14,6 +14,7 @@ import math
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from kontor.llm.tables import free_name
 from kontor.llm.words import words
 
 #: Tokens of one block, about; blocks are shuffled as a whole, then the documents in them.
@@ -95,9 +96,11 @@ def _drawn(rows: DataFrame, tokens: dict, least_entropy: float | None, most_pass
 def mixed_documents(docs: DataFrame, least_entropy: float | None = None, most_passes: float = 1.25, seed: int = 1) -> DataFrame:
     """docs with the rows of small sources repeated as mix() draws them; every row
     is there at least once and keeps all its columns."""
-    draws = (mix(docs, least_entropy, most_passes, seed).filter("draw > 0")
-             .groupBy(F.col("doc_id").alias("drawn_id"), F.col("text_hash").alias("drawn_text"))
-             .agg(F.max("draw").alias("more draws")))
-    again = docs.join(draws, docs["doc_id"].eqNullSafe(F.col("drawn_id")) & F.xxhash64(docs["text"]).eqNullSafe(F.col("drawn_text")), "left")
-    times = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("more draws", F.lit(0).cast("long"))))
-    return again.withColumn("draw number", times).select(*[docs[c] for c in docs.columns])
+    # The draws keep their columns in one struct, whose name no column of docs has.
+    more = free_name(docs, "more")
+    draws = (mix(docs, least_entropy, most_passes, seed).filter("draw > 0").groupBy("doc_id", "text_hash").agg(F.max("draw").alias("draws"))
+             .select(F.struct("doc_id", "text_hash", "draws").alias(more)))
+    drawn = draws[more]
+    again = docs.join(draws, docs["doc_id"].eqNullSafe(drawn["doc_id"]) & F.xxhash64(docs["text"]).eqNullSafe(drawn["text_hash"]), "left")
+    times = F.sequence(F.lit(0).cast("long"), F.coalesce(drawn["draws"], F.lit(0).cast("long")))
+    return again.select(*[docs[c] for c in docs.columns], F.explode(times).alias(more)).drop(more)

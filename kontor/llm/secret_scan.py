@@ -11,6 +11,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from kontor.llm.tables import free_name
+
 #: Known forms: (kind, pattern, group that is measured, least length of that group).
 FORMS = [
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -33,8 +35,10 @@ CLASSES = [("hexadecimal", r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 2.9),
            ("small letters and digits", r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", 3.4),
            ("capitals and digits", r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", 3.4),
            ("base64", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+$", 3.7)]
-#: Strings that look random and are harmless: UUIDs, and anything that says it is a sample.
-ALLOWED = [r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)example|sample|placeholder|dummy|xxxx"]
+#: Whole strings that look random and are harmless: UUIDs.
+ALLOWED = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
+#: What makes a window harmless. A key next to such a word has windows without it.
+HARMLESS = r"(?i)example|sample|placeholder|dummy|xxxx"
 
 SPAN = "array<struct<start:int,rank:int,stop:int,kind:string>>"
 
@@ -90,22 +94,21 @@ def window_entropy(candidate: Column, counts: Callable[[Column, Column], Column]
 
 
 def _random(candidate: Column) -> Column:
-    """Whether a window of a candidate is as random as its character class demands, in a piece that is not allowed."""
+    """Whether a window of a candidate is as random as its character class demands, and not harmless."""
     def counts(window: Column, entropy: Column) -> Column:
         least = reduce(lambda rest, c: F.when(window.rlike(c[1]), F.lit(c[2])).otherwise(rest), reversed(CLASSES),
                        F.lit(None).cast("double"))
-        return (entropy >= min(c[2] for c in CLASSES)) & F.coalesce(entropy >= least, F.lit(False))
+        return (entropy >= min(c[2] for c in CLASSES)) & F.coalesce(entropy >= least, F.lit(False)) & ~window.rlike(HARMLESS)
 
     def random(piece: Column) -> Column:
-        harmless = reduce(lambda a, b: a | b, [piece.rlike(p) for p in ALLOWED])
         # Every class has digits, so a piece without any needs no measuring.
-        return F.when(harmless | ~piece.rlike("[0-9]"), F.lit(False)).otherwise(window_entropy(piece, counts) > 0)
+        return F.when(piece.rlike(ALLOWED) | ~piece.rlike("[0-9]"), F.lit(False)).otherwise(window_entropy(piece, counts) > 0)
 
     return F.exists(F.regexp_extract_all(candidate, F.lit(PIECES), 1), random)
 
 
-def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Add `secret_spans` to docs: array of (start, rank, stop, kind) in order of
+def find_secrets(docs: DataFrame, text_column: str = "text", name: str = "secret_spans") -> DataFrame:
+    """Add the column `name` to docs: array of (start, rank, stop, kind) in order of
     start, then rank. Kinds are those of FORMS, then `entropy`. Null and empty
     texts have none; all rows and other columns stay as they are."""
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -115,7 +118,7 @@ def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
              for rank, (kind, pattern, _, least) in enumerate(FORMS)]
     strings = F.regexp_extract_all(text, F.lit(CANDIDATE), 0)
     spans.append(_located(text, CANDIDATE, strings, F.transform(strings, _random), "entropy", len(FORMS)))
-    return docs.withColumn("secret_spans", F.array_sort(F.concat(*spans)))
+    return docs.withColumn(name, F.array_sort(F.concat(*spans)))
 
 
 def joined(spans: Column) -> Column:
@@ -145,11 +148,13 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
             .otherwise(state["out"]).alias("out"))
 
     state = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("secret_spans", state, add,
+    spans = free_name(docs, "secret spans")
+    text = free_name(docs, "clean text")
+    clean = F.aggregate(spans, state, add,
                         lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text"))))
     columns = docs.columns
-    marked = find_secrets(docs).withColumn("clean text", F.when(F.size("secret_spans") > 0, clean).otherwise(F.col("text")))
+    marked = find_secrets(docs, name=spans).withColumn(text, F.when(F.size(spans) > 0, clean).otherwise(F.col("text")))
     return marked.select(*[
-        F.col("clean text").alias(c) if c == "text" else
-        F.when(F.size("secret_spans") > 0, F.length("clean text")).otherwise(F.col(c)).cast("long").alias(c) if c == "n_chars" else
+        F.col(text).alias(c) if c == "text" else
+        F.when(F.size(spans) > 0, F.length(text)).otherwise(F.col(c)).cast("long").alias(c) if c == "n_chars" else
         F.col(c) for c in columns])

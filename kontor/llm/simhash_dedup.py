@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from kontor.llm.components import connected_components, join_roots, linked_pairs, spread_cells, whole_groups
-from kontor.llm.tables import stored
+from kontor.llm.tables import free_name, stored
 from kontor.llm.words import hex16, lower_ascii, majority_bits, vote_columns, words
 
 ODD_BITS = 0x5555555555555555
@@ -110,9 +110,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     kept once."""
     groups = near_duplicates(docs, shingle_words, max_bits)
     dropped = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    left = docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
-    return (left.withColumn("same text", F.xxhash64("text")).dropDuplicates(["doc_id", "same text"])
-            .drop("same text"))
+    left = docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    same_text = free_name(docs, "same text")
+    return left.withColumn(same_text, F.xxhash64("text")).dropDuplicates(["doc_id", same_text]).drop(same_text)
 
 
 def fingerprint_groups(docs: DataFrame) -> DataFrame:
