@@ -63,3 +63,8 @@ def cell_qty(c: Column) -> Column:
     """A numeric cell as a quantity (six decimals); text read as a number."""
     num = F.coalesce(c.getField("number"), F.trim(c.getField("text")).try_cast("double"))
     return F.bround(num, 6).try_cast(QTY)
+
+
+def stripped(text: Column) -> Column:
+    """XML text without the white space around it, line breaks included."""
+    return F.btrim(text, F.lit(" \t\r\n"))

@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from kontor.functions.cells import stripped
+
 QTY = "decimal(18,6)"
 
 # Month abbreviations accepted in dd.MMM.yyyy dates, English and German, lower case.
@@ -79,10 +81,10 @@ ROLES = ("supplier", "buyer", "invoice_recipient", "delivery")
 def _party_id(role: str) -> Column:
     parties = F.coalesce(F.col("order.ORDER_HEADER.ORDER_INFO.PARTIES.PARTY"), F.array())
     with_role = F.filter(parties, lambda p: F.exists(F.coalesce(p.getField("PARTY_ROLE"), F.array()),
-                                                      lambda r: F.trim(r) == F.lit(role)))
+                                                      lambda r: stripped(r) == F.lit(role)))
     first = F.try_element_at(with_role, F.lit(1))
     ident = F.try_element_at(first.getField("PARTY_ID"), F.lit(1))
-    return F.trim(ident.getField("_VALUE"))
+    return stripped(ident.getField("_VALUE"))
 
 
 def resolve_parties(docs: DataFrame) -> DataFrame:
@@ -141,24 +143,24 @@ def price_items(docs: DataFrame) -> DataFrame:
     x = docs.select("path", "modified", F.posexplode(items).alias("pos", "it"))
     it = F.col("it")
     price = it.getField("PRODUCT_PRICE_FIX")
-    amount = F.trim(price.getField("PRICE_AMOUNT")).try_cast(QTY)
-    pqty = F.trim(price.getField("PRICE_QUANTITY")).try_cast(QTY)
+    amount = stripped(price.getField("PRICE_AMOUNT")).try_cast(QTY)
+    pqty = stripped(price.getField("PRICE_QUANTITY")).try_cast(QTY)
     taxes = F.coalesce(price.getField("TAX_DETAILS_FIX"), F.array())
-    vat = F.try_element_at(F.filter(taxes, lambda t: F.trim(t.getField("TAX_TYPE")) == F.lit("VAT")),
+    vat = F.try_element_at(F.filter(taxes, lambda t: stripped(t.getField("TAX_TYPE")) == F.lit("VAT")),
                            F.lit(-1))
     unit_price = F.when(F.coalesce(pqty, F.lit(0)) == 0, amount) \
         .otherwise(F.round(F.try_divide(amount, pqty), 6))
-    pid = F.trim(it.getField("PRODUCT_ID").getField("SUPPLIER_PID"))
+    pid = stripped(it.getField("PRODUCT_ID").getField("SUPPLIER_PID"))
     return x.select(
         "path", "modified", (F.col("pos") + 1).cast("int").alias("item_pos"),
         it.getField("LINE_ITEM_ID").alias("line_id"),
         pid.alias("supplier_pid"),
         F.try_element_at(it.getField("PRODUCT_ID").getField("DESCRIPTION_SHORT"), F.lit(1)).alias("description"),
-        F.trim(it.getField("QUANTITY")).try_cast(QTY).alias("quantity"),
+        stripped(it.getField("QUANTITY")).try_cast(QTY).alias("quantity"),
         it.getField("ORDER_UNIT").alias("unit"),
         amount.alias("price_amount"), pqty.alias("price_quantity"),
         unit_price.cast(QTY).alias("unit_price"),
-        F.trim(vat.getField("TAX")).try_cast(QTY).alias("tax_rate"),
+        stripped(vat.getField("TAX")).try_cast(QTY).alias("tax_rate"),
         F.when(pid.isNull(), F.lit("no_supplier_pid")).alias("error"))
 
 
@@ -300,15 +302,15 @@ def upsert_orders(docs: DataFrame, dates: DataFrame, vendors: DataFrame, custome
                 .agg(F.max_by(F.struct("c_order_id", "docstatus", "c_bpartner_id"), "c_order_id").alias("o"))
                 .select("order_id", "vendor_id", F.col("o.c_order_id").alias("c_order_id"),
                         F.col("o.docstatus").alias("status0"), F.col("o.c_bpartner_id").alias("existing_bp")))
-    ok_docs = (base.filter(valid).join(existing, ["order_id", "vendor_id"], "left")
-               .withColumn("seq", F.row_number().over(
-                   Window.partitionBy("order_id", "vendor_id").orderBy("modified", "path"))))
+    base = base.join(existing, ["order_id", "vendor_id"], "left")
+    ok_docs = (base.filter(valid).withColumn("seq", F.row_number().over(
+        Window.partitionBy("order_id", "vendor_id").orderBy("modified", "path"))))
 
     # Lines: integer line ids, last item of a line per document decides.
     item_lines = (items.select("path", "item_pos", "line_id", "quantity", "unit_price")
                   .join(matched.select("path", "item_pos", "verdict", "m_product_id"), ["path", "item_pos"], "left")
                   .join(ok_docs.select("path", "order_id", "vendor_id", "seq", "c_order_id"), "path")
-                  .withColumn("line", F.trim(F.col("line_id")).try_cast("int")))
+                  .withColumn("line", stripped(F.col("line_id")).try_cast("int")))
     last_of_line = (item_lines.filter(F.col("line").isNotNull())
                     .groupBy("order_id", "vendor_id", "seq", "line")
                     .agg(F.max_by(F.col("verdict") == "unique", "item_pos").alias("unique_last")))
@@ -335,17 +337,21 @@ def upsert_orders(docs: DataFrame, dates: DataFrame, vendors: DataFrame, custome
                .withColumn("completed_before", F.coalesce(F.max("completes").over(
                    w_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False)))
                .withColumn("first_bp", F.first("resolved_bp").over(w_key)))
-    status0 = F.col("status0")
-    action = (F.when(status0.isNotNull() & (status0 != "DR"), F.lit("reject"))
+    stored = F.col("c_order_id").isNotNull()
+    action = (F.when(stored & ~F.col("status0").eqNullSafe("DR"), F.lit("reject"))
               .when(F.col("completed_before"), F.lit("reject"))
-              .when(status0.isNull() & (F.col("seq") == 1), F.lit("insert"))
+              .when(~stored & (F.col("seq") == 1), F.lit("insert"))
               .otherwise(F.lit("update")))
     order_bp = F.coalesce(F.col("existing_bp"), F.col("first_bp"))
     applied = counted.withColumn("action", action).withColumn(
         "c_bpartner_id", F.when(F.col("action") == "insert", F.col("resolved_bp")).otherwise(order_bp))
-    rejected_invalid = base.filter(~F.coalesce(valid, F.lit(False))).select(
+    # An order that an earlier document inserted has that document's customer.
+    inserted = applied.filter("action = 'insert'").select(
+        "order_id", "vendor_id", F.struct("modified", "path").alias("since"), F.col("resolved_bp").alias("inserted_bp"))
+    customer = F.coalesce("existing_bp", F.when(F.col("since") < F.struct("modified", "path"), F.col("inserted_bp")))
+    rejected_invalid = base.filter(~F.coalesce(valid, F.lit(False))).join(inserted, ["order_id", "vendor_id"], "left").select(
         "path", "order_id", "vendor_id", F.lit("reject").alias("action"),
-        F.lit(None).cast("bigint").alias("c_order_id"), F.col("resolved_bp").alias("c_bpartner_id"),
+        "c_order_id", customer.alias("c_bpartner_id"),
         F.to_date("order_date").alias("dateordered"), F.lit(None).cast("int").alias("line_count"),
         "declared_items", "how")
     orders = applied.select(

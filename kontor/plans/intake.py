@@ -44,6 +44,9 @@ TENANT_DEFAULTS = {
     "dropship_warehouse_id": 1000001,
 }
 
+# What identifies a row of the tables that intake writes.
+ROW_KEYS = {"products": ["m_product_id"], "vendor_products": ["m_product_id", "c_bpartner_id"],
+            "sales_orders": ["c_order_id"], "order_lines": ["c_order_id", "line"]}
 
 # Stands between a file's path and its content's hash while a run works on it.
 DELIVERY_MARK = "\x1f"
@@ -71,7 +74,7 @@ class IntakeRun:
     root: str
     client: int = MAIN_CLIENT
     files: DataFrame | None = None
-    # Rows stored by earlier runs of a stream, added to the snapshot's tables.
+    # Rows stored since the snapshot was taken, by table; they replace its rows of the same key.
     stored: dict[str, DataFrame] | None = None
 
     def __post_init__(self) -> None:
@@ -83,7 +86,10 @@ class IntakeRun:
     def table(self, name: str) -> DataFrame:
         df = read_table(self.spark, self.root, name)
         extra = (self.stored or {}).get(name)
-        return df.unionByName(extra, allowMissingColumns=True) if extra is not None else df
+        if extra is None:
+            return df
+        key = ROW_KEYS[name]
+        return df.join(extra.select(*key).distinct(), key, "left_anti").unionByName(extra, allowMissingColumns=True)
 
     @cached_property
     def inbox(self) -> DataFrame:
@@ -365,12 +371,13 @@ def stored_order_state(orders: DataFrame, lines: DataFrame | None,
     """Orders and lines stored by earlier batches, shaped as sales_orders and
     order_lines rows so that the next batch's upsert sees them. An order
     inserted by the stream has no id yet; a stable placeholder (a negative
-    hash of order number and vendor) links its lines and is never emitted."""
+    hash of order number and vendor) links its lines and is never emitted. An
+    order that a document completed stays completed."""
     key = F.coalesce(F.col("c_order_id"), -F.abs(F.xxhash64("order_id", "dropship_bpartner_id")))
     heads = (orders.withColumn("key", key)
              .groupBy("order_id", "dropship_bpartner_id")
              .agg(F.max_by(F.struct("key", "docstatus", "c_bpartner_id"),
-                           F.struct("batch_id", "path")).alias("o")))
+                           F.struct(F.col("docstatus") == "CO", "batch_id", "path")).alias("o")))
     sales = heads.select(F.lit(client).cast("bigint").alias("ad_client_id"),
                          F.col("order_id").alias("poreference"),
                          F.col("dropship_bpartner_id").cast("bigint"),
@@ -425,6 +432,9 @@ def notice_inbox_handler(root: str, client: int = MAIN_CLIENT):
     def handle(spark: SparkSession, docs: DataFrame, prior) -> tuple[dict[str, DataFrame], DataFrame]:
         run = IntakeRun(spark, root, client, files=docs)
         shipments, shipment_lines = run.shipments
+        if prior("shipments") is not None:  # a notice that comes again with other contents doesn't ship again
+            shipped = prior("shipments").select("path").distinct()
+            shipments, shipment_lines = (df.join(shipped, "path", "left_anti") for df in (shipments, shipment_lines))
         outputs = {"upgraded_notices": X.upgrade_notices(docs), "shipments": shipments,
                    "shipment_lines": shipment_lines,
                    "completed_orders": D.completed_orders(run.links),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from kontor.functions.cells import stripped
 from kontor.operators.issues import make_issues
 
 XML_OPTIONS = {
@@ -57,11 +58,6 @@ _ROOT_NAME = (r"^\s*(?:<\?(?s:.*?)\?>\s*|<!--(?s:.*?)-->\s*|<!DOCTYPE[^>]*>\s*)*
               r"<(?:[A-Za-z_][\w.-]*:)?([A-Za-z_][\w.-]*)")
 
 
-def _stripped(text: Column) -> Column:
-    """XML text without the white space around it, line breaks included."""
-    return F.btrim(text, F.lit(" \t\r\n"))
-
-
 def root_name(content: Column) -> Column:
     """Local name of a document's root element ('' when there is none)."""
     return F.regexp_extract(content, _ROOT_NAME, 1)
@@ -100,10 +96,10 @@ def order_documents(parsed: DataFrame) -> DataFrame:
     items = F.coalesce(F.col("order.ORDER_ITEM_LIST.ORDER_ITEM"), F.array())
     return (parsed.filter("readable")
             .select("path", "modified",
-                    _stripped(info.getField("ORDER_ID")).alias("order_id"),
-                    _stripped(info.getField("ORDER_DATE")).alias("order_date_raw"),
-                    _stripped(info.getField("CURRENCY")).alias("currency"),
-                    _stripped(F.col("order.ORDER_SUMMARY.TOTAL_ITEM_NUM")).try_cast("int").alias("declared_items"),
+                    stripped(info.getField("ORDER_ID")).alias("order_id"),
+                    stripped(info.getField("ORDER_DATE")).alias("order_date_raw"),
+                    stripped(info.getField("CURRENCY")).alias("currency"),
+                    stripped(F.col("order.ORDER_SUMMARY.TOTAL_ITEM_NUM")).try_cast("int").alias("declared_items"),
                     F.size(items).cast("int").alias("n_items"),
                     "order"))
 
@@ -132,18 +128,18 @@ def notice_items(parsed: DataFrame) -> DataFrame:
     items = F.coalesce(F.col("notice.DISPATCHNOTIFICATION_ITEM_LIST.DISPATCHNOTIFICATION_ITEM"), F.array())
     date = F.col("notice.DISPATCHNOTIFICATION_HEADER.DISPATCHNOTIFICATION_INFO.DISPATCHNOTIFICATION_DATE")
     exploded = (parsed.filter("readable")
-                .select("path", "modified", _stripped(date).alias("notice_date_raw"),
+                .select("path", "modified", stripped(date).alias("notice_date_raw"),
                         F.posexplode(items).alias("pos", "item")))
     it = F.col("item")
     return exploded.select(
         "path", "modified", (F.col("pos") + 1).cast("int").alias("item_pos"), "notice_date_raw",
-        _stripped(it.getField("LINE_ITEM_ID")).alias("line_id"),
-        _stripped(F.coalesce(it.getField("PRODUCT_ID").getField("SUPPLIER_PID"),
+        stripped(it.getField("LINE_ITEM_ID")).alias("line_id"),
+        stripped(F.coalesce(it.getField("PRODUCT_ID").getField("SUPPLIER_PID"),
                           it.getField("ARTICLE_ID").getField("SUPPLIER_AID"))).alias("supplier_pid"),
-        _stripped(it.getField("QUANTITY")).try_cast("decimal(18,6)").alias("quantity"),
-        _stripped(it.getField("ORDER_UNIT")).alias("unit"),
-        _stripped(it.getField("ORDER_REFERENCE").getField("ORDER_ID")).alias("order_id"),
-        _stripped(it.getField("ORDER_REFERENCE").getField("LINE_ITEM_ID")).alias("order_line_ref"))
+        stripped(it.getField("QUANTITY")).try_cast("decimal(18,6)").alias("quantity"),
+        stripped(it.getField("ORDER_UNIT")).alias("unit"),
+        stripped(it.getField("ORDER_REFERENCE").getField("ORDER_ID")).alias("order_id"),
+        stripped(it.getField("ORDER_REFERENCE").getField("LINE_ITEM_ID")).alias("order_line_ref"))
 
 
 # Version 2.0 header of a dispatch notice: namespaces, version and stylesheet.
