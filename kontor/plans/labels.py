@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kontor.sources.documents import read_translations
+from kontor.sources.documents import parse_translations, translation_values, unreadable_issues
+from kontor.sources.tables import read_table
 
 
-def translation_rows(files: DataFrame) -> DataFrame:
-    """Translation exports (files of `path, content`) as one row per
-    (table, language, id, column)."""
-    return read_translations(files)
+def read_translations(spark: SparkSession, root: str) -> DataFrame:
+    """Translated texts of master data, one row per table, language, id and column."""
+    return translation_values(parse_translations(read_table(spark, root, "translation_files")))
 
 
-def product_labels(products: DataFrame, files: DataFrame, language: str) -> DataFrame:
-    """Each product with its name in `language`: the translated text where
-    the export marks it translated, else the product's own name."""
-    names = (read_translations(files)
-             .filter((F.lower("table") == "m_product") & (F.lower("column") == "name")
-                     & (F.col("language") == language))
-             .groupBy(F.col("id").alias("m_product_id"))
-             .agg(F.max_by(F.struct("text", "translated"), "translated").alias("t")))
-    return (products.select("m_product_id", "value", "name")
+def unreadable_translations(spark: SparkSession, root: str) -> DataFrame:
+    """Issues of translation exports that are cut off or hold something else; their texts aren't used."""
+    return unreadable_issues(parse_translations(read_table(spark, root, "translation_files")), "read_translations")
+
+
+def product_labels(spark: SparkSession, root: str, language: str = "en_US") -> DataFrame:
+    """Each product with its name in a language: the translated text where the
+    export marks it translated, else the product's own name."""
+    names = (read_translations(spark, root)
+             .filter((F.lower("table") == "m_product") & (F.lower("column") == "name") & (F.col("language") == language) & F.col("translated"))
+             .groupBy(F.col("id").alias("m_product_id")).agg(F.max("text").alias("text")))
+    return (read_table(spark, root, "products").select("m_product_id", "value", "name").distinct()
             .join(names, "m_product_id", "left")
-            .select("m_product_id", "value", "name", F.lit(language).alias("language"),
-                    F.when(F.col("t.translated"), F.col("t.text")).otherwise(F.col("name")).alias("label"),
-                    F.coalesce(F.col("t.translated"), F.lit(False)).alias("translated")))
+            .select("m_product_id", "value", "name", F.lit(language).alias("language"), F.coalesce("text", "name").alias("label"),
+                    F.col("text").isNotNull().alias("translated")))

@@ -198,14 +198,24 @@ TRANSLATION_SCHEMA = (
 )
 
 
-def read_translations(files: DataFrame, content_col: str = "content") -> DataFrame:
-    """Translation exports as (table, language, id, column, original, text,
-    translated) for labelling master data."""
-    parsed = files.select(F.from_xml(content_col, TRANSLATION_SCHEMA, XML_OPTIONS).alias("t"))
-    rows = parsed.select(F.col("t._table").alias("table"), F.col("t._language").alias("language"),
-                         F.explode_outer("t.row").alias("r"))
-    vals = rows.select("table", "language", F.col("r._id").try_cast("bigint").alias("id"),
-                       F.col("r._trl").alias("trl"), F.explode_outer("r.value").alias("v"))
-    return vals.select("table", "language", "id", F.col("v._column").alias("column"),
-                       F.col("v._original").alias("original"), F.col("v._VALUE").alias("text"),
-                       (F.col("trl") == "Y").alias("translated"))
+def parse_translations(files: DataFrame) -> DataFrame:
+    """Every translation export with its parsed rows (`t`), its root name and whether it
+    is readable: well-formed, with a language, a table and root `translations`."""
+    parsed = files.select("path", "modified", root_name(F.col("content")).alias("root"),
+                          F.from_xml("content", TRANSLATION_SCHEMA, XML_OPTIONS).alias("t"))
+    well_formed = F.col("t._corrupt_record").isNull() & F.col("t").isNotNull()
+    named = F.col("t._language").isNotNull() & F.col("t._table").isNotNull()
+    return (parsed.withColumn("well_formed", F.coalesce(well_formed, F.lit(False)))
+            .withColumn("readable", F.col("well_formed") & named & (F.col("root") == "translations")))
+
+
+def translation_values(parsed: DataFrame) -> DataFrame:
+    """The values of readable exports: table, language, id, column, original, text and
+    translated. Where several exports hold a value, the latest counts."""
+    rows = parsed.filter("readable").select("path", "modified", "t._table", "t._language", F.explode("t.row").alias("r"))
+    values = rows.select("path", "modified", F.col("_table").alias("table"), F.col("_language").alias("language"),
+                         F.col("r._id").try_cast("bigint").alias("id"), F.coalesce(F.col("r._trl") == "Y", F.lit(False)).alias("translated"),
+                         F.explode("r.value").alias("v")).filter("id is not null and v._column is not null")
+    latest = F.max_by(F.struct(F.col("v._original").alias("original"), F.col("v._VALUE").alias("text"), "translated"), F.struct("modified", "path"))
+    return (values.groupBy("table", "language", "id", F.col("v._column").alias("column")).agg(latest.alias("latest"))
+            .select("table", "language", "id", "column", "latest.*"))
