@@ -22,6 +22,8 @@ from kontor.llm.tables import stored
 
 #: Symbols that are hashed at once; longer documents are taken in pieces that overlap by a window.
 CHUNK = 1 << 20
+#: Bytes of shorter documents that are hashed at once, few enough for a processor's cache.
+HELD_BYTES = 1 << 17
 #: Spans of one anchor that are compared in one group. Anchors with more have their
 #: windows dealt over several groups by content, once for all copies that a task held together.
 GROUP_SPANS = 5_000
@@ -65,11 +67,15 @@ class RunHashes:
     def __call__(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         return mixed((self.sums[stop] - self.sums[start]) * _powers()[1][start] + (stop - start).astype("u8"))
 
+    def of_length(self, length: int) -> np.ndarray:
+        """Hashes of all runs of `length` symbols, in order."""
+        return mixed((self.sums[length:] - self.sums[:-length]) * _powers()[1][:len(self.sums) - length] + np.uint64(length))
+
 
 def byte_symbols(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Every byte is a symbol."""
     first = np.cumsum([0, *map(len, texts)])
-    return first, mixed(np.frombuffer(b"".join(texts), "u1").astype("u8") + np.uint64(1))
+    return first, mixed(np.arange(1, 257, dtype="u8"))[np.frombuffer(b"".join(texts), "u1")]
 
 
 def word_symbols(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -105,9 +111,8 @@ def spans(symbols: np.ndarray, first: np.ndarray, length: int, gram: int) -> tup
     if not valid.any():
         return tuple(np.zeros(0, t) for t in ("i8", "i8", "u8", "u8"))
     hashes = RunHashes(symbols)
-    at = np.arange(n - gram + 1)
-    grams = hashes(at, at + gram)
-    least = (grams & np.uint64(0xFFFFFFFF00000000)) | at.astype("u8")  # of equal hashes the first counts
+    grams = hashes.of_length(gram)
+    least = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype="u8")  # of equal hashes the first counts
     have = 1
     while have < reach:
         step = min(have, reach - have)
@@ -159,7 +164,7 @@ def documents_in_pieces(batches: Iterator[pa.RecordBatch], symbols: Symbols, len
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
             held.append((doc_id, text))
             size += len(text)
-            if size >= CHUNK:
+            if size >= HELD_BYTES:
                 yield from pieces()
                 held, size = [], 0
     if held:

@@ -1,11 +1,12 @@
 """Removing byte strings that stand earlier in the corpus.
 
-Spans of text that may repeat come in groups (see anchored.py). Their suffixes are
-sorted and the Burrows-Wheeler transform is taken. Breadth-first backward extension
-then finds the intervals of suffixes that share a string: the interval of a string
-with one more character in front follows from that of the string itself. Common
-prefixes so appear by increasing length, and the search stops at the least length
-that counts; intervals of a single suffix are dropped on the way.
+Spans of text that may repeat come in groups (see anchored.py). Suffixes that end a
+possible string are sorted by their first bytes, so that those which share them form
+an interval. Breadth-first backward extension then lengthens the strings of all
+intervals at once by the bytes in front of their suffixes, the entries of a
+Burrows-Wheeler transform, several at a time. An interval with different bytes in front
+is divided, and suffixes left alone are dropped. Common strings so appear by increasing
+length, and the search stops at the least length that counts.
 """
 
 from __future__ import annotations
@@ -21,60 +22,50 @@ from kontor.llm.anchored import byte_symbols, repeated_spans, union_of, with_spa
 LEAST_BYTES = 100
 #: Bytes in the run that brings equal strings together.
 ANCHOR_BYTES = 32
-
-
-def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Sort the suffixes of a byte text by their first `depth` bytes or more.
-
-    Returns their start positions in order; for each position the number of its
-    suffix's first `known` bytes among all such strings, in order; and `known`, the
-    largest power of two up to depth (8 at least)."""
-    padded = np.append(text, np.zeros(7, "u1")).astype("u8")
-    eight = np.zeros(len(text), "u8")
-    for k in range(8):
-        eight = eight << np.uint64(8) | padded[k:k + len(text)]
-    rank, level = np.unique(eight, return_inverse=True)[1].astype("i8"), 8
-    known, shorter = level, rank
-    while level < depth:
-        after = np.zeros(len(rank), "i8")
-        after[:-level] = rank[level:] + 1
-        rank = np.unique(rank * (len(rank) + 1) + after, return_inverse=True)[1].astype("i8")
-        level *= 2
-        if level <= depth:
-            known, shorter = level, rank
-    return np.argsort(rank, kind="stable").astype("i4"), shorter.astype("i4"), known
-
-
-def long_intervals(text: np.ndarray, least: int) -> np.ndarray:
-    """For each position the number of the interval of suffixes that share its first
-    `least` bytes (8 at least), -1 where no other suffix does."""
-    order, known_prefix, length = suffix_order(text, least)
-    place = np.empty(len(order), "i4")
-    place[order] = np.arange(len(order), dtype="i4")
-    # follow[i] is the place of the suffix one byte shorter than the i-th. Its interval, extended
-    # backward by the i-th suffix's first byte (the transform's entry there), is the i-th suffix's interval.
-    follow = place[np.minimum(order + 1, len(order) - 1)]
-    head = text[order]
-    interval = known_prefix[order]  # sorting has found the intervals up to this length
-    interval[np.bincount(interval)[interval] < 2] = -1
-    alive = np.flatnonzero(interval >= 0).astype("i4")
-    while length < least and len(alive):
-        shorter = interval[follow[alive]]
-        kept = shorter >= 0
-        interval[alive] = -1
-        alive, shorter = alive[kept], shorter[kept]
-        if not len(alive):
+#: Bytes that the search goes back at a time; they fit one 64-bit number.
+STEP_BYTES = 8
+
+
+def following_bytes(text: np.ndarray) -> np.ndarray:
+    """For each position of a byte text the next STEP_BYTES bytes as a number, zeros after the end."""
+    padded = np.append(text, np.zeros(STEP_BYTES - 1, "u1")).astype("u8")
+    number = np.zeros(len(text), "u8")
+    for k in range(STEP_BYTES):
+        number = number << np.uint64(8) | padded[k:k + len(text)]
+    return number
+
+
+def long_intervals(text: np.ndarray, least: int, starts: np.ndarray) -> np.ndarray:
+    """For each of the different positions in starts the number of the interval of suffixes
+    that share its first `least` bytes (STEP_BYTES at least), -1 where no other suffix from
+    starts does."""
+    block = following_bytes(text)
+    # The search begins with the suffixes from which it reaches a start, sorted by their first bytes.
+    at = starts + (least - STEP_BYTES)
+    at = at[np.argsort(block[at])]
+    first = np.append(True, block[at[1:]] != block[at[:-1]])[:len(at)]  # where an interval begins
+    length = STEP_BYTES
+    while True:
+        several = ~(first & np.append(first[1:], True))
+        at, first = at[several], first[several]
+        if length == least or not len(at):
             break
-        first = head[alive]
-        new = np.append(True, (shorter[1:] != shorter[:-1]) | (first[1:] != first[:-1]))
-        edge = np.append(new, True)
-        several = ~(edge[:-1] & edge[1:])
-        alive, number = alive[several], np.cumsum(new, dtype="i4")[several]
-        interval[alive] = number
-        length += 1
-    found = np.empty(len(order), "i4")
-    found[order] = interval
-    return found
+        step = min(STEP_BYTES, least - length)
+        length += step
+        at = at - step
+        front = block[at]  # what stands in front; after a shorter step also bytes that are equal anyway
+        differs = np.flatnonzero((front[1:] != front[:-1]) & ~first[1:])
+        if len(differs):  # an interval with different bytes in front is divided by them
+            number = np.cumsum(first)
+            divided = np.zeros(number[-1] + 1, bool)
+            divided[number[differs]] = True
+            member = np.flatnonzero(divided[number])
+            order = member[np.lexsort((front[member], number[member]))]
+            at[member], front, number = at[order], front[order], number[order]
+            first[member[1:]] = (front[1:] != front[:-1]) | (number[1:] != number[:-1])
+    found = np.full(len(text), -1)
+    found[at] = np.cumsum(first)
+    return found[starts]
 
 
 def remove_repeated_bytes(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
@@ -85,7 +76,7 @@ def remove_repeated_bytes(docs: DataFrame, least: int = LEAST_BYTES) -> DataFram
     bytes left, which may cut a character) for every row. Null texts count as empty.
     Rows without doc_id lose nothing; rows that repeat a doc_id count as the same document.
     """
-    found = repeated_spans(docs, byte_symbols, least, ANCHOR_BYTES, True, lambda s, at: long_intervals(s, least)[at],
+    found = repeated_spans(docs, byte_symbols, least, ANCHOR_BYTES, True, lambda s, at: long_intervals(s, least, at),
                            plain=lambda text: np.frombuffer(text, "u1"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
