@@ -21,6 +21,13 @@ MARKS = ".,;:!?#%&*$|)"
 #: How byte-level tokenizers write bytes: visible Latin-1 characters stand for themselves, the others for characters from 256 on.
 VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARACTERS = dict(zip((b for b in range(256) if b not in VISIBLE), range(256, 512)))
+#: Latin letters with and without accents. Unicode's normal form C keeps each as it is, whatever stands beside it.
+LATIN = [c for c in map(chr, range(0x250)) if c.isalpha()]
+
+
+def byte_characters(letters: str) -> str:
+    """Letters as byte-level tokenizers write their UTF-8 bytes."""
+    return letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
 
 
 class WordIds(dict):
@@ -69,25 +76,31 @@ class TextEncoder:
         self.whole_only = UNEVEN + [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.normal = self.tokenizer.normalizer
-        self.lowers = self.normal is not None and self.normal.normalize_str("A") == "a"
-        self.byte_level = self.whole("é") == self.piece("é".encode().decode("latin-1").translate(BYTE_CHARACTERS))
+        self.byte_level = self.whole("é") == self.piece(byte_characters("é"))
+        # How pieces show Latin letters. Those that don't stay letters in lower case are left out.
+        shown = {c: self.normalized(c) for c in LATIN if c.isascii() or self.byte_level}
+        self.shown = {ord(c): byte_characters(s) for c, s in shown.items() if s.isalpha()}
+        self.latin = frozenset(map(chr, self.shown))
         # How a piece shows the blank before its word, if it keeps it.
         self.blank = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
         self.later = WordIds(self.word, True)
-        self.first = WordIds(self.word, False)
+        self.first = WordIds(self.word, False) if self.blank else self.later
         self.line_break = self.whole("\n")
 
     def word(self, text: str, blank: bool) -> bytes:
         """Ids of one word, with or without a blank before it. Words of letters are a
         single piece to the merge table, which then is asked directly."""
         before = self.blank if blank else ""
-        if text.isascii() and text.isalpha():
-            return self.piece(before + (text.lower() if self.lowers else text))
-        letters = text if self.normal is None else self.normal.normalize_str(text)
+        if text and self.latin.issuperset(text):
+            return self.piece(before + text.translate(self.shown))
+        letters = self.normalized(text)
         if self.byte_level and letters.isalpha():
-            return self.piece(before + letters.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+            return self.piece(before + byte_characters(letters))
         return self.whole(" " + text if blank else text)
 
+    def normalized(self, text: str) -> str:
+        return text if self.normal is None else self.normal.normalize_str(text)
+
     def piece(self, characters: str) -> bytes:
         return array("I", [t.id for t in self.model.tokenize(characters)]).tobytes()
 
